@@ -80,6 +80,21 @@ def present_terms(tokenised: DataFrame, vocabulary: DataFrame, keep: tuple[str,
     return out.withColumn("n_terms", F.size("terms"))
 
 
+def with_term_indices(tokenised: DataFrame, vocabulary: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """Add ``idx``: the sorted vocabulary indices of the row's distinct tokens.
+
+    Same plan as ``present_terms``: explode distinct tokens, broadcast-join the
+    bounded vocabulary, regroup by a row id.
+    """
+    rows = tokenised.withColumn("_row", F.monotonically_increasing_id())
+    exploded = rows.select("_row", F.explode(F.array_distinct(F.col(tokens_col))).alias("term"))
+    hits = exploded.join(F.broadcast(vocabulary.select("term", "term_index")), "term")
+    grouped = hits.groupBy("_row").agg(F.array_sort(F.collect_list("term_index")).alias("idx"))
+    return rows.join(grouped, "_row", "left").select(
+        *[c for c in tokenised.columns], F.coalesce(F.col("idx"), F.array().cast("array<int>")).alias("idx")
+    )
+
+
 def with_split(df: DataFrame, seed: int = SPLIT_SEED, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Add ``split`` = 'train' with probability ``train_fraction``, else 'test'.
 
