@@ -143,3 +143,17 @@ def monthly_salary_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     df = curated(spark, tables_dir).filter(iso_date(F.col("date_posted")).isNotNull())
     return rep.salary_by(df.withColumn("month", F.substring("date_posted", 1, 7)), "month", "title_category")
+
+
+def curate_postings(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the curated table as Parquet (replacing any previous one) and return it.
+
+    ``out_path`` is the curated table's folder; by default a new one under the
+    shared checkpoint folder.
+    """
+    from jobframe.plans.pipeline import write_curated
+    from jobframe.session import work_dir
+
+    out_path = out_path or work_dir(spark, "curated")
+    write_curated(curated(spark, tables_dir), out_path)
+    return spark.read.parquet(out_path)
