@@ -38,3 +38,17 @@ def duplicate_url_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_board_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe.cross_board_duplicates(raw_postings(spark, tables_dir))
+
+
+def current_postings(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Latest stored version of each URL, written as a table keyed by job_url.
+
+    The table is hash-partitioned and sorted by job_url, so point lookups and
+    later joins on the URL read one clustered slice.
+    """
+    from jobframe.session import work_dir
+
+    out_path = out_path or work_dir(spark, "current-postings")
+    latest = dedupe.current_postings(raw_postings(spark, tables_dir))
+    latest.repartition("job_url").sortWithinPartitions("job_url").write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
