@@ -4,6 +4,6 @@ WITH t AS (
     CASE WHEN contains(lower(company), 'apple') THEN 'Apple' END,
     CASE WHEN contains(lower(company), 'amazon') THEN 'Amazon' END,
     CASE WHEN contains(lower(company), 'netflix') THEN 'Netflix' END,
-    CASE WHEN contains(lower(company), 'google') THEN 'Google' END], x -> x IS NOT NULL) AS labels
+    CASE WHEN contains(lower(company), 'google') THEN 'Google' END], lambda x: x IS NOT NULL) AS labels
   FROM raw_postings)
 SELECT * FROM t WHERE len(labels) > 0
