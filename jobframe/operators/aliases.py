@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 from jobframe.operators.components import component_roots
 
 # Node ids carry a kind prefix, so every company name ('0') sorts before
-# every key ('1') and URL ('2') node, and a component's smallest node is its
-# smallest name in code-point order.
-NAME, KEY, URL = "0", "1", "2"
+# every URL ('2') node, and a component's smallest node is its smallest name
+# in code-point order.
+NAME, URL = "0", "2"
 
 
 def name_key(name: str) -> str:
@@ -37,18 +37,25 @@ def name_key_udf(names: pd.Series) -> pd.Series:
 def company_alias_groups(raw: DataFrame) -> DataFrame:
     named = raw.filter(F.col("company").isNotNull() & (F.col("company") != F.lit("")))
     counts = named.groupBy("company").agg(F.count(F.lit(1)).alias("rows"))
-    names = counts.select("company")
-    key_edges = names.select(
-        F.concat(F.lit(NAME), "company").alias("a"), F.concat(F.lit(KEY), name_key_udf("company")).alias("b")
-    )
+    # Names with equal keys are one group from the start: a grouped minimum
+    # replaces the name-key-name hops, so the iterative part only follows
+    # shared URLs.
+    keyed = counts.select("company", name_key_udf("company").alias("key"))
+    reps = keyed.groupBy("key").agg(F.min("company").alias("rep"))
+    names = keyed.join(reps, "key").select("company", "rep")
     url_edges = (
         named.filter(F.col("company_url").isNotNull())
-        .select(F.concat(F.lit(NAME), "company").alias("a"), F.concat(F.lit(URL), "company_url").alias("b"))
+        .select("company", "company_url")
+        .distinct()
+        .join(names, "company")
+        .select(F.concat(F.lit(NAME), "rep").alias("a"), F.concat(F.lit(URL), "company_url").alias("b"))
         .distinct()
     )
-    roots = component_roots(key_edges.unionByName(url_edges))
-    member = roots.filter(F.col("node").startswith(NAME)).select(
-        F.expr("substring(node, 2)").alias("company"), F.expr("substring(root, 2)").alias("group_name")
+    roots = component_roots(url_edges).filter(F.col("node").startswith(NAME)).select(
+        F.expr("substring(node, 2)").alias("rep"), F.expr("substring(root, 2)").alias("root")
+    )
+    member = names.join(roots, "rep", "left").select(
+        "company", F.coalesce(F.col("root"), F.col("rep")).alias("group_name")
     )
     joined = counts.join(member, "company")
     groups = joined.groupBy("group_name").agg(
