@@ -147,17 +147,17 @@ def remote_split_by_title_category(raw: DataFrame) -> DataFrame:
 def company_posting_counts(raw: DataFrame) -> DataFrame:
     """Rows and distinct URLs per company, with the company's share of all raw rows.
 
-    The denominator is a one-row aggregate cross-joined onto the grouped rows,
-    so it costs one extra partial aggregate, not a second pass per company.
+    The denominator is one number (the raw row count, answered from Parquet
+    footers), passed to the grouped rows as a literal.
     """
-    total = raw.agg(F.count(F.lit(1)).alias("all_rows"))
+    all_rows = raw.count()
     per = (
         raw.filter(F.col("company").isNotNull())
         .groupBy("company")
         .agg(F.count(F.lit(1)).alias("postings"), F.count_distinct("job_url").alias("distinct_urls"))
     )
-    return per.crossJoin(F.broadcast(total)).select(
-        "company", "postings", "distinct_urls", (F.col("postings") / F.col("all_rows")).alias("share")
+    return per.select(
+        "company", "postings", "distinct_urls", (F.col("postings") / F.lit(float(all_rows))).alias("share")
     )
 
 
