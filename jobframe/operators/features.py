@@ -19,8 +19,21 @@ TRAIN_FRACTION = 0.8
 SPLIT_SEED = 0
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before heavy per-row text work when the scan yields too few tasks.
+
+    A large table already scans as many more partitions than cores, so this
+    adds no shuffle there; a small table stored as one row group would
+    otherwise tokenise on one or two cores.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def with_tokens(df: DataFrame, text_col: str = "description", out: str = "tokens") -> DataFrame:
-    return df.withColumn(out, tokens(F.col(text_col)))
+    return spread(df).withColumn(out, tokens(F.col(text_col)))
 
 
 def term_statistics(tokenised: DataFrame, tokens_col: str = "tokens") -> DataFrame:
@@ -63,6 +76,16 @@ def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
     return [r.term for r in rows]
 
 
+def _with_row_ids(df: DataFrame) -> DataFrame:
+    """Rows with a ``_row`` id, checkpointed so both sides of a self-join see the same ids.
+
+    Ids from ``monotonically_increasing_id`` depend on row order, which a
+    recomputed shuffle does not promise; the reliable checkpoint pins them
+    (and anything random computed before, such as the split).
+    """
+    return df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def present_terms(tokenised: DataFrame, vocabulary: DataFrame, keep: tuple[str, ...], tokens_col: str = "tokens") -> DataFrame:
     """Each row with ``terms``: its distinct vocabulary terms, sorted by code point.
 
@@ -70,7 +93,7 @@ def present_terms(tokenised: DataFrame, vocabulary: DataFrame, keep: tuple[str,
     a bound set by the caller, not by the data volume.  Rows are regrouped by a
     row id, which spreads evenly.
     """
-    rows = tokenised.select(*keep, tokens_col).withColumn("_row", F.monotonically_increasing_id())
+    rows = _with_row_ids(tokenised.select(*keep, tokens_col))
     exploded = rows.select("_row", F.explode(F.array_distinct(F.col(tokens_col))).alias("term"))
     hits = exploded.join(F.broadcast(vocabulary.select("term")), "term")
     grouped = hits.groupBy("_row").agg(F.collect_list("term").alias("terms"))
@@ -86,7 +109,7 @@ def with_term_indices(tokenised: DataFrame, vocabulary: DataFrame, tokens_col: s
     Same plan as ``present_terms``: explode distinct tokens, broadcast-join the
     bounded vocabulary, regroup by a row id.
     """
-    rows = tokenised.withColumn("_row", F.monotonically_increasing_id())
+    rows = _with_row_ids(tokenised)
     exploded = rows.select("_row", F.explode(F.array_distinct(F.col(tokens_col))).alias("term"))
     hits = exploded.join(F.broadcast(vocabulary.select("term", "term_index")), "term")
     grouped = hits.groupBy("_row").agg(F.array_sort(F.collect_list("term_index")).alias("idx"))
