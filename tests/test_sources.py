@@ -19,7 +19,7 @@ AMOUNTS = ("min_amount", "max_amount")
 
 
 def classify_line(text: str):
-    """Reference classification of one landing line with Python's json module."""
+    """Classify one landing line independently, with Python's json module."""
     if text.strip(" \t\n\r\x0b\x0c") == "":
         return "blank", None
     try:
