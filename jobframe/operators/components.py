@@ -4,8 +4,11 @@ Implements the alternating large-star / small-star algorithm of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014): each round
 is a few grouped minimums and joins, the number of rounds grows with the
 logarithm of the component size (not its diameter), and every node ends up
-linked directly to the smallest node of its component.  Lineage is cut with a
-reliable checkpoint each round so long runs do not rebuild old rounds.
+linked directly to the smallest node of its component.  Each round is stored,
+so long runs do not rebuild old rounds.
+
+The joins meet each node's edges with one row, its minimum; where a node has
+very many edges, Spark's adaptive skew handling splits them over tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobframe.session import stored
+
 MAX_ROUNDS = 64
 
 
@@ -28,28 +33,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
     low = oriented.groupBy("hi").agg(F.min("lo").alias("m"))
     j = oriented.join(low, "hi")
     out = j.select(F.col("lo").alias("a"), F.col("m").alias("b")).unionByName(
-        j.select(F.col("hi").alias("a"), F.col("m").alias("b"))
+        low.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     )
     return out.filter(F.col("a") != F.col("b")).distinct()
 
 
+def _summary(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges: their number and the sum of their hashes."""
+    total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), total).first())
+
+
 def component_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, root) for every node that has an edge; root is its component's smallest node.
 
-    ``edges`` has string columns ``a`` and ``b``.
+    ``edges`` has columns ``a`` and ``b`` of one type that can be ordered.
     """
-    current = edges.select(F.col("a").cast("string"), F.col("b").cast("string")).filter(
-        F.col("a") != F.col("b")
-    ).distinct().checkpoint()
+    current = stored(edges.select("a", "b").filter(F.col("a") != F.col("b")).distinct(), "edges")
+    before = _summary(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = stored(_small_star(_large_star(current)), "edges")
+        after = _summary(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     # The final graph is a set of stars: every node except the root links to it.
     leaves = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    roots = current.select(F.col("b").alias("node"), F.col("b").alias("root"))
-    return leaves.unionByName(roots).groupBy("node").agg(F.min("root").alias("root"))
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return leaves.unionByName(roots)
