@@ -1,3 +1,60 @@
-"""Turn raw documents into packed training sequences, stage by stage."""
+"""Turn raw documents into packed training sequences, stage by stage.
+
+Documents of poor quality go, then copies and near copies; the sources are
+mixed and the rest is packed.  Each stage is written before the next reads it.
+"""
 
 from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobframe.llm import exact_dedup, mixing, packing, quality, simhash
+from jobframe.llm.queries import tokenizer_file
+from jobframe.session import stored
+from jobframe.sources.tables import read_table
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that pass the quality rules and the classifier trained on ``labels``."""
+    model = quality.train(docs, read_table(spark, tables_dir, "labels"))
+    return quality.judge(docs, model).filter("kept").select(docs.columns)
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each text."""
+    kept = exact_dedup.find_copies(docs).filter("kept")
+    return kept.dropDuplicates(["text_sha256"]).select(docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document, that with the smallest doc_id, of each group of near duplicates."""
+    found = simhash.near_duplicates(docs)
+    kept = found.filter("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Small sources more often, large ones less; the corpus keeps its size."""
+    return mixing.mix(docs, mixing.tempered_weights(docs)).select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The pieces of the training sequences, with their token ids."""
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
+
+
+STAGES = [
+    ("quality rules", keep_good),
+    ("exact dedup", drop_copies),
+    ("near dedup", drop_near_copies),
+    ("mixing", mix_sources),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a folder of tables."""
+    docs = read_table(spark, tables_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    return docs

@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from jobframe.llm import token_ids
+from jobframe.session import stored
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
@@ -83,8 +84,8 @@ def pack(
     vocabulary = token_ids.vocabulary_size(text, end_id)
     wide = vocabulary > 1 << 16
     encoded = token_ids.encode_texts(docs, text, end_id, wide, curve_keys(vocabulary))
-    tokens = token_ids.stored(encoded, "tokens")
-    ordered = token_ids.stored(token_ids.in_order(tokens, "key", "doc_id"), "curve")
+    tokens = stored(encoded, "tokens")
+    ordered = stored(token_ids.in_order(tokens, "key", "doc_id"), "curve")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = zstandard.ZstdDecompressor()

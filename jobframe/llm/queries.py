@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobframe.llm import packing, token_files
+from jobframe.llm import (
+    exact_dedup,
+    language,
+    license_scan,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    token_files,
+)
 from jobframe.session import work_dir
 from jobframe.sources.tables import read_table
 
@@ -33,3 +44,79 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word and line measures of every document, and whether it is good enough to keep."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.train(docs, read_table(spark, tables_dir, "labels"))
+    return quality.judge(docs.select("doc_id", "text"), model).drop("text")
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which one of those with the same text is kept."""
+    return exact_dedup.find_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus with its small sources repeated more often and its large ones less."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mixing.mix(docs, mixing.tempered_weights(docs))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in 24 shuffled shards with equal numbers of rows."""
+    sharded = sharding.shuffle_into_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"), 24)
+    return sharded.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learnt from three quarters of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.filter(~held_out))
+    found = language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its place."""
+    return license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many secrets of each kind every document has, and where."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    ratios = secret_scan.train(secret_scan.labelled_samples(docs))
+    found = secret_scan.find_secrets(docs, ratios)
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    patterns = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(listed(patterns), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count("random"),
+    )

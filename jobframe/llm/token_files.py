@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from jobframe.llm import token_ids
 from jobframe.llm.huffman import Codebook, code_lengths
+from jobframe.session import stored
 
 END_ID = 1
 BLOCK_IDS = 1 << 16
@@ -65,7 +66,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     text = token_ids.read_tokenizer(tokenizer_path)
     vocabulary = token_ids.vocabulary_size(text, end_id)
     wide = vocabulary > 1 << 16
-    tokens = token_ids.stored(token_ids.encode_texts(docs, text, end_id, wide), "tokens")
+    tokens = stored(token_ids.encode_texts(docs, text, end_id, wide), "tokens")
     lengths = code_lengths(id_counts(tokens, vocabulary, wide))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,9 @@ sorts such a table over the cluster and numbers every id of the corpus.
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,8 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from jobframe.session import work_dir
-
 OUT_BYTES = 8 << 20
 CACHED_WORDS = 1_000_000
 
@@ -27,7 +27,6 @@ CACHED_WORDS = 1_000_000
 _WHITE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _ENDS_WHITE = re.compile(f"[{_WHITE}]\\Z")
-_STEM = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ɏ])([.,])\Z", re.DOTALL)
 
 
 class WordEncoder:
@@ -39,36 +38,46 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # in a text their strings are ordinary text
         self.known: dict[str, bytes] = {}
 
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
     def _learn(self, new: set[str]) -> None:
-        cut = {w: m.groups() for w in new if (m := _STEM.match(w))}
-        plain = list({p for w in new for p in cut.get(w, (w,))}.difference(self.known))
-        for word, e in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
-        for word, (stem, mark) in cut.items():
-            self.known[word] = self.known[stem] + self.known[mark]
-
-    def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        tail = b""
+        # A full stop or comma after a letter is a token of its own, so the word before it is looked up alone.
+        cut = [w for w in new if w[-1] in ".," and w[-2:-1].isascii() and w[-2:-1].isalpha()]
+        plain = list(new.difference(cut).union([w[:-1] for w in cut], ".,").difference(self.known))
+        self.known.update(zip(plain, self._encode(plain), strict=True))
+        self.known.update([(w, self.known[w[:-1]] + self.known[w[-1]]) for w in cut])
+
+    def _split(self, text: str) -> tuple[list[str], str]:
+        """The text's words, each with the white space before it, and the white space at its end."""
         pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         new = set(pieces).difference(self.known)
-        if "\0" in text or any(not w or _ENDS_WHITE.search(w) for w in new):
-            # Runs of white space belong together, which the quick split above does not respect.
-            pieces = _PIECE.findall(text)
-            if pieces and _ENDS_WHITE.search(pieces[-1]):  # never remembered, so that the check above sees it
-                last = self.tokenizer.encode(pieces.pop(), add_special_tokens=False)
-                tail = np.array(last.ids, dtype="<u4").tobytes()
-            new = set(pieces).difference(self.known)
+        if "\0" not in text and not any(not w or _ENDS_WHITE.search(w) for w in new):
+            return pieces, ""
+        # Runs of white space belong together, which the quick split above does not respect.
+        pieces = _PIECE.findall(text)
+        # White space alone is never remembered, so that the check above sees it.
+        tail = pieces.pop() if pieces and _ENDS_WHITE.search(pieces[-1]) else ""
+        return pieces, tail
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        split = [self._split(t) for t in texts]
+        new = set().union(*(pieces for pieces, _ in split)).difference(self.known)
         if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = set(pieces)
             self._learn(new)
-        return b"".join(map(self.known.__getitem__, pieces)) + tail
+        return [
+            b"".join(map(self.known.__getitem__, pieces)) + (self._encode([tail])[0] if tail else b"")
+            for pieces, tail in split
+        ]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -105,11 +114,12 @@ def encode_texts(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, codec, end = encoder(tokenizer_json), zstandard.ZstdCompressor(level=3), np.uint32(end_id).tobytes()
+        words, codec, end = encoder(tokenizer_json), zstandard.ZstdCompressor(level=1), np.uint32(end_id).tobytes()
         for batch in batches:
-            for low in range(0, len(batch), 256):
-                part = batch.slice(low, 256)
-                ids = [np.frombuffer(words.ids(t or "") + end, dtype="<u4") for t in part["text"].to_pylist()]
+            for low in range(0, len(batch), 64):
+                part = batch.slice(low, 64)
+                found = words.ids([t or "" for t in part["text"].to_pylist()])
+                ids = [np.frombuffer(x + end, dtype="<u4") for x in found]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["doc_id"].cast(pa.int64()),
@@ -127,13 +137,6 @@ def vocabulary_size(tokenizer_json: str, end_id: int) -> int:
     return max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """The rows, written to the shared folder and read back, so later steps survive lost executors."""
-    path = work_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_order(tokens: DataFrame, *order: str) -> DataFrame:
     """Rows sorted over the cluster, each with ``part`` and ``part_start``, the ids before it in its part.
 
