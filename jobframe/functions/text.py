@@ -18,7 +18,7 @@ def tokens(text: Column) -> Column:
     text of only white space gives [].  Null text gives null.
     """
     low = F.lower(text)
-    stripped = F.regexp_replace(low, WHITESPACE_CLASS + "+$", "")
+    stripped = F.regexp_replace(low, WHITESPACE_CLASS + "+\\z", "")
     return (
         F.when(low == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

@@ -29,10 +29,13 @@ def approx_salary_quantiles(curated: DataFrame, accuracy: int = QUANTILE_ACCURAC
 
 
 def approx_distinct_companies(raw: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Rows (exact) and an HLL estimate of distinct non-null companies per site."""
+    """Rows (exact) and an HLL estimate of distinct non-null companies per site.
+
+    The sketch ignores empty strings, so each name gets a character in front.
+    """
     agg = raw.groupBy("site").agg(
         F.count(F.lit(1)).alias("postings"),
-        F.hll_sketch_agg(F.col("company"), lg_k).alias("sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("="), "company"), lg_k).alias("sketch"),
     )
     return agg.select("site", "postings", F.hll_sketch_estimate("sketch").alias("companies"))
 

@@ -7,7 +7,10 @@ aggregate or a narrow projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -19,41 +22,29 @@ TRAIN_FRACTION = 0.8
 SPLIT_SEED = 0
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before heavy per-row text work when the scan yields too few tasks.
-
-    A large table already scans as many more partitions than cores, so this
-    adds no shuffle there; a small table stored as one row group would
-    otherwise tokenise on one or two cores.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def with_tokens(df: DataFrame, text_col: str = "description", out: str = "tokens") -> DataFrame:
-    return spread(df).withColumn(out, tokens(F.col(text_col)))
+    return df.withColumn(out, tokens(F.col(text_col)))
 
 
 def term_statistics(tokenised: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Per term: total occurrences and number of rows containing it.
 
-    Both counts are grouped by term alone, so each task's partial aggregate
-    shrinks its rows to one record per distinct term before the shuffle; the
-    two aggregates are then joined on the (small) term key.
+    Each row's tokens are sorted, so that the first of a run of equal ones
+    counts the row.  One aggregate gives both counts, and each task shrinks its
+    rows to one record per distinct term before the shuffle.
     """
-    occurrences = (
-        tokenised.select(F.explode(F.col(tokens_col)).alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+    ordered = tokenised.select(F.array_sort(F.col(tokens_col)).alias("_sorted"))
+    marked = F.transform(
+        "_sorted",
+        lambda term, i: F.struct(
+            term.alias("term"), F.when(F.get(F.col("_sorted"), i - 1) == term, 0).otherwise(1).alias("first")
+        ),
     )
-    documents = (
-        tokenised.select(F.explode(F.array_distinct(F.col(tokens_col))).alias("term"))
+    return (
+        ordered.select(F.inline(marked))
         .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("documents"))
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.sum("first").alias("documents"))
     )
-    return occurrences.join(documents, "term")
 
 
 def fit_vocabulary(tokenised: DataFrame, size: int = VOCABULARY_SIZE, tokens_col: str = "tokens") -> DataFrame:
@@ -76,53 +67,42 @@ def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
     return [r.term for r in rows]
 
 
-def _with_row_ids(df: DataFrame) -> DataFrame:
-    """Rows with a ``_row`` id, checkpointed so both sides of a self-join see the same ids.
+def vectorizer(terms: list[str]) -> CountVectorizerModel:
+    """Turns ``tokens`` into ``features``, a sparse vector with 1 for each term that occurs."""
+    return CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features", binary=True)
 
-    Ids from ``monotonically_increasing_id`` depend on row order, which a
-    recomputed shuffle does not promise; the reliable checkpoint pins them
-    (and anything random computed before, such as the split).
-    """
-    return df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+def term_indices(features_col: str = "features") -> Column:
+    """The vocabulary indices of the terms in a sparse vector, ascending."""
+    return F.unwrap_udt(F.col(features_col))["indices"]
 
 
 def present_terms(tokenised: DataFrame, vocabulary: DataFrame, keep: tuple[str, ...], tokens_col: str = "tokens") -> DataFrame:
     """Each row with ``terms``: its distinct vocabulary terms, sorted by code point.
 
-    The vocabulary side is broadcast: it holds at most ``size`` short strings,
-    a bound set by the caller, not by the data volume.  Rows are regrouped by a
-    row id, which spreads evenly.
+    Every row is looked up in the vocabulary where it is, without a shuffle.
+    The vocabulary goes to the tasks; its size is bounded by its parameter.
     """
-    rows = _with_row_ids(tokenised.select(*keep, tokens_col))
-    exploded = rows.select("_row", F.explode(F.array_distinct(F.col(tokens_col))).alias("term"))
-    hits = exploded.join(F.broadcast(vocabulary.select("term")), "term")
-    grouped = hits.groupBy("_row").agg(F.collect_list("term").alias("terms"))
-    out = rows.join(grouped, "_row", "left").select(
-        *keep, F.array_sort(F.coalesce(F.col("terms"), F.array().cast("array<string>"))).alias("terms")
-    )
-    return out.withColumn("n_terms", F.size("terms"))
-
+    names = vocabulary_terms(vocabulary)
+    by_index = np.array(names, dtype=object)
 
-def with_term_indices(tokenised: DataFrame, vocabulary: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """Add ``idx``: the sorted vocabulary indices of the row's distinct tokens.
+    @F.pandas_udf("array<string>")
+    def terms_at(indices: pd.Series) -> pd.Series:
+        return indices.map(lambda i: by_index[i])
 
-    Same plan as ``present_terms``: explode distinct tokens, broadcast-join the
-    bounded vocabulary, regroup by a row id.
-    """
-    rows = _with_row_ids(tokenised)
-    exploded = rows.select("_row", F.explode(F.array_distinct(F.col(tokens_col))).alias("term"))
-    hits = exploded.join(F.broadcast(vocabulary.select("term", "term_index")), "term")
-    grouped = hits.groupBy("_row").agg(F.array_sort(F.collect_list("term_index")).alias("idx"))
-    return rows.join(grouped, "_row", "left").select(
-        *[c for c in tokenised.columns], F.coalesce(F.col("idx"), F.array().cast("array<int>")).alias("idx")
-    )
+    rows = vectorizer(names).transform(tokenised.withColumn("tokens", F.col(tokens_col))) if names else tokenised
+    terms = F.array_sort(terms_at(term_indices())) if names else F.array().cast("array<string>")
+    return rows.select(*keep, terms.alias("terms")).withColumn("n_terms", F.size("terms"))
 
 
-def with_split(df: DataFrame, seed: int = SPLIT_SEED, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+def with_split(
+    df: DataFrame, key: str = "row_key", seed: int = SPLIT_SEED, train_fraction: float = TRAIN_FRACTION
+) -> DataFrame:
     """Add ``split`` = 'train' with probability ``train_fraction``, else 'test'.
 
-    The draw is per row and independent of its values (repeated rows split
-    independently); it is repeatable for the same input files and seed because
-    it is taken in the scan's own stage, before any shuffle.
+    The draw hashes the row's key, so it is the same on any number of cores.
+    With the row's place in its file as key (``keyed_postings``) it does not
+    depend on the row's values, and repeated rows are split independently.
     """
-    return df.withColumn("split", F.when(F.rand(seed) < F.lit(train_fraction), "train").otherwise("test"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / F.lit(float(1 << 53))
+    return df.withColumn("split", F.when(draw < F.lit(train_fraction), "train").otherwise("test"))

@@ -59,7 +59,7 @@ def candidates(raw: DataFrame, requests: DataFrame) -> DataFrame:
     )
     # Each URL counts once per request and board; keep its newest date.
     return joined.groupBy("request_id", "site", "job_url").agg(
-        F.max_by(F.struct("day", "date_posted"), F.col("day")).alias("d"),
+        F.max(F.struct("day", "date_posted")).alias("d"),
         F.first("results_wanted").alias("results_wanted"),
     ).select("request_id", "site", "job_url", "d.day", "d.date_posted", "results_wanted")
 

@@ -61,7 +61,8 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, store: str, out_dir: str
     for name, df in reports.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}")
 
-    fs = m.build_features(curated)
+    # The table was just written, so its files have no lasting names; the row itself is the key.
+    fs = m.build_features(curated.withColumn("row_key", F.xxhash64(*curated.columns)))
     for name, file_name in (("linear_regression", "slr_model_evaluation.txt"), ("random_forest", "rf_model_evaluation.txt")):
         line = m.evaluate(spark, name, fs).first().line
         m.write_metric_line(spark, line, f"{out_dir}/{file_name}")

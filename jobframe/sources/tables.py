@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -12,3 +13,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def raw_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_postings")
+
+
+def keyed_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw store with ``row_key``, a hash of each row's place in its file."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return raw_postings(spark, tables_dir).select("*", place.alias("row_key"))

@@ -25,13 +25,6 @@ def _finish(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return q
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString().rstrip("/")
-
-
 def raw_stream(spark: SparkSession, raw_dir: str, max_files: int | None = None) -> DataFrame:
     """Raw postings arriving as Parquet files under ``raw_dir``."""
     reader = spark.readStream.schema(RAW_SCHEMA)
@@ -50,7 +43,7 @@ def land_files(
     is replayed after a failure rewrites the same slices instead of adding
     copies; the checkpoint records which files were seen.
     """
-    root = _qualified(spark, landing_dir)
+    root = landing.qualified_path(spark, landing_dir)
     files = (
         spark.readStream.format("text")
         .option("wholetext", True)
@@ -170,8 +163,8 @@ def postings_per_day_watermarked_stream(
     ).filter(F.col("event_time").isNotNull())
     agg = (
         s.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day"), "site")
+        .groupBy("event_time", "site")
         .agg(F.count(F.lit(1)).alias("postings"))
-        .select(F.to_date(F.col("window.start")).alias("day"), "site", "postings")
+        .select(F.to_date("event_time").alias("day"), "site", "postings")
     )
     return _finish(agg.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint, once)
