@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobframe.llm.ngrams import LinearModel, Ngrams, fit_logistic, sample_vectors
+from jobframe.llm.textblocks import add_columns
 
 # At most about so many texts of each language are used for training.
 SAMPLE_PER_LANGUAGE = 1000
@@ -126,5 +127,5 @@ def identify(docs: DataFrame, model: LanguageModel, ambiguous_below: float = AMB
                     [*part.columns, *columns], [*part.schema.names, "lang_pred", "score", "ambiguous"]
                 )
 
-    schema = StructType([*rest.schema]).add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
-    return rest.mapInArrow(run, schema)
+    added = StructType().add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    return add_columns(rest, run, added)

@@ -153,7 +153,8 @@ def judge(docs: DataFrame, model: QualityModel | None, least_chance: float = LEA
                 columns = [pa.array(v, k, from_pandas=True) for v, k in zip(results, added.values(), strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *added])
 
-    schema = StructType([*rest.schema])
+    kinds = {pa.int64(): "long", pa.bool_(): "boolean", pa.float64(): "double"}
+    schema = StructType()
     for name, kind in added.items():
-        schema = schema.add(name, {pa.int64(): "long", pa.bool_(): "boolean", pa.float64(): "double"}[kind])
-    return rest.mapInArrow(run, schema)
+        schema.add(name, kinds[kind])
+    return textblocks.add_columns(rest, run, schema)

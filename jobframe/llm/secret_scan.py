@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from jobframe.llm.textblocks import add_columns
+
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
     r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -152,5 +154,4 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray | None, least_ratio: float
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(spans, kind)], [*part.schema.names, "secrets"])
 
     span = StructType().add("kind", "string").add("start", "long").add("end", "long")
-    schema = StructType([*rest.schema]).add("secrets", ArrayType(span))
-    return rest.mapInArrow(run, schema)
+    return add_columns(rest, run, StructType().add("secrets", ArrayType(span)))

@@ -11,7 +11,7 @@ compared bit by bit.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from itertools import chain, combinations
 
 import numpy as np
@@ -96,26 +96,26 @@ def buckets(prints: DataFrame, max_bits: int, limit: int) -> DataFrame:
     still bring all near pairs in it together, until none is too large.
     """
 
-    def masked(df: DataFrame, masks) -> DataFrame:
-        return df.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
-            "value", F.col("fingerprint").bitwiseAND(F.col("mask"))
-        )
+    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        masks = lru_cache(1 << 16)(partial(narrower_masks, max_bits=max_bits))
+        for batch in batches:
+            found = [(f, m) for f, old in zip(*(c.to_pylist() for c in batch.columns), strict=True) for m in masks(old)]
+            prints, new = np.array(found, dtype=np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(prints), pa.array(new)], ["fingerprint", "mask"])
+
+    def valued(df: DataFrame) -> DataFrame:
+        return df.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
-    level = first_masks(max_bits)
-    rows = masked(prints, F.array(*[F.lit(m) for m in level]))
+    rows = valued(prints.select("fingerprint", F.explode(F.array(*map(F.lit, first_masks(max_bits)))).alias("mask")))
     done: list[DataFrame] = []
     while True:
-        full = stored(
-            rows.groupBy("mask", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit), "full-buckets"
-        )
+        counts = rows.groupBy("mask", "value").agg(F.count(F.lit(1)).alias("n"))
+        full = stored(counts.filter(F.col("n") > limit).select("mask", "value"), "full-buckets")
         if full.isEmpty():
             return reduce(DataFrame.unionByName, [*done, rows])
-        done.append(rows.join(full, ["mask", "value"], "left_anti").select("fingerprint", "mask", "value"))
-        nexts = {m: narrower_masks(m, max_bits) for m in level if m != -1}
-        step = F.create_map(*[x for m, ms in nexts.items() for x in (F.lit(m), F.array(*[F.lit(v) for v in ms]))])
-        hot = rows.join(full, ["mask", "value"], "left_semi")
-        rows = masked(hot, step[F.col("mask")]).distinct()
-        level = sorted({v for ms in nexts.values() for v in ms})
+        done.append(rows.join(full, ["mask", "value"], "left_anti"))
+        hot = rows.join(full, ["mask", "value"], "left_semi").select("fingerprint", "mask")
+        rows = stored(valued(hot.mapInArrow(narrowed, "fingerprint long, mask long").distinct()), "narrower-buckets")
 
 
 def near_pairs(bucket: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:

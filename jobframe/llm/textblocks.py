@@ -7,11 +7,13 @@ inside a multi-byte character.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 
@@ -112,3 +114,12 @@ def windows(values: np.ndarray, texts: np.ndarray, width: int) -> tuple[np.ndarr
         for k in range(width):
             out = out * _BASE + values[k : n + k]
         return mix(out[at]), at
+
+
+def add_columns(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], added: StructType) -> DataFrame:
+    """``df.mapInArrow`` for functions that read ``text`` and append the columns ``added``.
+
+    The other columns have plain names meanwhile, as names with dots cannot be passed to it.
+    """
+    renamed = df.toDF(*[c if c == "text" else f"_{i}" for i, c in enumerate(df.columns)])
+    return renamed.mapInArrow(run, StructType([*renamed.schema, *added])).toDF(*df.columns, *added.names)

@@ -24,7 +24,7 @@ OUT_BYTES = 8 << 20
 CACHED_WORDS = 1_000_000
 
 # The characters that Unicode calls white space.
-_WHITE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
+_WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _ENDS_WHITE = re.compile(f"[{_WHITE}]\\Z")
 
