@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobframe.operators import models as m
+from jobframe.operators.curate import curate
 from jobframe.plans import models as plans
 from jobframe.plans.reports import curated
+from jobframe.sources.tables import keyed_postings
 
 
 def learnable(spark):
@@ -22,14 +24,14 @@ def learnable(spark):
 
 
 def test_linear_model_recovers_exact_salaries(spark):
-    fs = m.build_features(learnable(spark))
+    fs = m.build_features(learnable(spark).withColumn("row_key", F.col("posting_id")))
     model = m.fit("linear_regression", fs)
     r = m.rmse(model.transform(fs.test())).first()
     assert r.rows > 0 and r.rmse < 1.0
 
 
 def test_neural_model_beats_the_mean_on_learnable_data(spark):
-    fs = m.build_features(learnable(spark))
+    fs = m.build_features(learnable(spark).withColumn("row_key", F.col("posting_id")))
     model = m.fit("neural_network", fs)
     _, base = m.training_mean_rmse(fs)
     r = m.rmse(model.transform(fs.test())).first()
@@ -43,7 +45,7 @@ def _train_mean_rmse(fs):
 
 @pytest.mark.parametrize("name", ["linear_regression", "random_forest", "gradient_boosted_trees", "neural_network"])
 def test_model_laws(spark, sf0001, name):
-    fs = m.build_features(curated(spark, sf0001))
+    fs = m.build_features(curate(keyed_postings(spark, sf0001), keep=("row_key",)))
     report = m.evaluate(spark, name, fs, with_line=False).first()
     n = curated(spark, sf0001).count()
     assert report.train_rows + report.test_rows == n
