@@ -10,15 +10,20 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
+from jobframe.llm.textblocks import text_blocks
 
 OUT_BYTES = 8 << 20
 CACHED_WORDS = 1_000_000
@@ -26,15 +31,18 @@ CACHED_WORDS = 1_000_000
 # The characters that Unicode calls white space.
 _WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_ENDS_WHITE = re.compile(f"[{_WHITE}]\\Z")
+# Texts with runs of white space or with white space at the end.
+_RUNS = f"[{_WHITE}](?:[ \n]|\\z)"
+_LETTERS = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+_BREAK = b"\xff"  # occurs in no UTF-8 text
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
-    Fits tokenizers that never join characters across the start of white
-    space, as byte-level and word-end BPE do: the ids of a text are then those
-    of its words, each taken with the white space before it.
+    Fits byte-level BPE tokenizers, which never join characters across the
+    start of white space: the ids of a text are then those of its words, each
+    taken with the white space before it.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -42,42 +50,62 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # in a text their strings are ordinary text
         self.known: dict[str, bytes] = {}
+        self.bytes_as_text = ByteLevel(add_prefix_space=False, use_regex=False)
+        # Some tokenizers keep the space before a word, others drop it.
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0][:-1]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _learn(self, new: set[str]) -> None:
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """As ``_encode``, for words of letters after one space: each is a single piece for the BPE model."""
+        if not words:
+            return []
+        text, normalizer = "".join(words), self.tokenizer.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        pieces = self.bytes_as_text.pre_tokenize_str(text)[0][0].split("Ġ")[1:]
+        merge = self.tokenizer.model.tokenize
+        return [array("I", [t.id for t in merge(self.space + p)]).tobytes() for p in pieces]
+
+    def _learn(self, new: list[str]) -> None:
         # A full stop or comma after a letter is a token of its own, so the word before it is looked up alone.
         cut = [w for w in new if w[-1] in ".," and w[-2:-1].isascii() and w[-2:-1].isalpha()]
-        plain = list(new.difference(cut).union([w[:-1] for w in cut], ".,").difference(self.known))
-        self.known.update(zip(plain, self._encode(plain), strict=True))
+        plain = set(new).difference(cut).union([w[:-1] for w in cut], ".,").difference(self.known)
+        letters = [w for w in plain if _LETTERS.fullmatch(w)]
+        others = list(plain.difference(letters))
+        self.known.update(zip(letters, self._encode_letters(letters), strict=True))
+        self.known.update(zip(others, self._encode(others), strict=True))
         self.known.update([(w, self.known[w[:-1]] + self.known[w[-1]]) for w in cut])
 
-    def _split(self, text: str) -> tuple[list[str], str]:
-        """The text's words, each with the white space before it, and the white space at its end."""
-        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-        new = set(pieces).difference(self.known)
-        if "\0" not in text and not any(not w or _ENDS_WHITE.search(w) for w in new):
-            return pieces, ""
-        # Runs of white space belong together, which the quick split above does not respect.
-        pieces = _PIECE.findall(text)
-        # White space alone is never remembered, so that the check above sees it.
-        tail = pieces.pop() if pieces and _ENDS_WHITE.search(pieces[-1]) else ""
-        return pieces, tail
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+    def _pieces(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's words with the white space before them, and the white space at its end."""
+        marked = texts.cast(pa.large_binary())
+        for white in (b" ", b"\n"):
+            marked = pc.replace_substring(marked, white, _BREAK + white)
+        runs = pc.match_substring_regex(texts, _RUNS)
+        if pc.any(runs).as_py():
+            # Runs of white space belong together, which the quick marks above do not respect.
+            joined = [_BREAK.join(p.encode() for p in _PIECE.findall(t)) for t in texts.filter(runs).to_pylist()]
+            marked = pc.replace_with_mask(marked, runs, pa.array(joined, pa.large_binary()))
+        return pc.split_pattern(marked, _BREAK)
+
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's ids.  A null text counts as empty."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        split = [self._split(t) for t in texts]
-        new = set().union(*(pieces for pieces, _ in split)).difference(self.known)
+        pieces = self._pieces(pc.fill_null(texts.cast(pa.large_string()), ""))
+        coded = pieces.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_string()).to_pylist()
+        new = [w for w in words if w and w not in self.known]
         if new:
             self._learn(new)
-        return [
-            b"".join(map(self.known.__getitem__, pieces)) + (self._encode([tail])[0] if tail else b"")
-            for pieces, tail in split
-        ]
+        self.known[""] = b""
+        found = pa.array([self.known[w] for w in words], pa.large_binary()).take(coded.indices)
+        _, ends, values = found.buffers()
+        bounds = np.frombuffer(ends, dtype=np.int64)[pieces.offsets.to_numpy()] // 4
+        values = np.frombuffer(values or b"", dtype="<u4", count=bounds[-1])
+        return [values[a:b] for a, b in pairwise(bounds)]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -114,12 +142,11 @@ def encode_texts(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, codec, end = encoder(tokenizer_json), zstandard.ZstdCompressor(level=1), np.uint32(end_id).tobytes()
+        words, codec = encoder(tokenizer_json), zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            for low in range(0, len(batch), 64):
-                part = batch.slice(low, 64)
-                found = words.ids([t or "" for t in part["text"].to_pylist()])
-                ids = [np.frombuffer(x + end, dtype="<u4") for x in found]
+            for low, high, _, _ in text_blocks(batch["text"]):
+                part = batch.slice(low, high - low)
+                ids = [np.append(x, np.uint32(end_id)) for x in words.ids(part["text"])]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["doc_id"].cast(pa.int64()),
