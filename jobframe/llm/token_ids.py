@@ -26,6 +26,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from jobframe.llm.textblocks import text_blocks
 
 OUT_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 CACHED_WORDS = 1_000_000
 
 # The characters that Unicode calls white space.
@@ -96,7 +97,7 @@ class WordEncoder:
             self.known.clear()
         pieces = self._pieces(pc.fill_null(texts.cast(pa.large_string()), ""))
         coded = pieces.flatten().dictionary_encode()
-        words = coded.dictionary.cast(pa.large_string()).to_pylist()
+        words = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         new = [w for w in words if w and w not in self.known]
         if new:
             self._learn(new)
@@ -144,7 +145,7 @@ def encode_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, codec = encoder(tokenizer_json), zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            for low, high, _, _ in text_blocks(batch["text"]):
+            for low, high, _, _ in text_blocks(batch["text"], BLOCK_BYTES):
                 part = batch.slice(low, high - low)
                 ids = [np.append(x, np.uint32(end_id)) for x in words.ids(part["text"])]
                 yield pa.RecordBatch.from_arrays(
