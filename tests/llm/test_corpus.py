@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +29,7 @@ from jobframe.llm import (
     sharding,
     simhash,
     token_files,
+    token_ids,
 )
 from jobframe.llm.huffman import STRETCH, Codebook, code_lengths
 from jobframe.llm.queries import tokenizer_file
@@ -68,6 +70,15 @@ def encoded(name: str, texts) -> list[np.ndarray]:
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], dtype="<u4") for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_encoded_one_by_one_give_the_ids_of_whole_texts(name):
+    draw = random.Random(3)
+    texts = ["", None, " ", "\n\n", "a ", "a\x00b", "x  y", "É é ß İstanbul", "<|endoftext|> a", " a, b. c,. 1.", "it's"]
+    texts += ["".join(draw.choices("ab é.,'\n\t  \x00Z9!s \x1c\x85", k=draw.randint(1, 40))) for _ in range(1000)]
+    found = token_ids.WordEncoder(token_ids.read_tokenizer(tokenizer_file(name))).ids(pa.array(texts, pa.string()))
+    assert [x.tolist() for x in found] == [x[:-1].tolist() for x in encoded(name, texts)]
+
+
 @pytest.mark.parametrize(("symbols", "limit"), [(1, 20), (2, 20), (300, 9), (3000, 16)])
 def test_huffman_round_trip(symbols, limit):
     counts = (1e6 / np.arange(1, symbols + 1) ** 1.5).astype(np.int64) + 1
