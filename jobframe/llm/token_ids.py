@@ -11,6 +11,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ _WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 _PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 # Texts with runs of white space or with white space at the end.
 _RUNS = f"[{_WHITE}](?:[ \n]|\\z)"
-_LETTERS = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# A word of letters, and the punctuation after it.  An apostrophe may belong to the letters behind it.
+_WORD = re.compile(f"( ?[{_LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 
 
@@ -51,33 +54,48 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # in a text their strings are ordinary text
         self.known: dict[str, bytes] = {}
-        self.bytes_as_text = ByteLevel(add_prefix_space=False, use_regex=False)
-        # Some tokenizers keep the space before a word, others drop it.
-        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0][:-1]
+        # What the BPE model gets for each letter, and for the space before a word, which some tokenizers drop.
+        letters = filter(re.compile(f"[{_LETTERS}]").match, map(chr, range(256)))
+        self.model_text = {ord(c): self._model_text(c) for c in letters}
+        self.model_text[ord(" ")] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0][:-1]
+
+    def _model_text(self, letter: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(text)[0][0]
 
     def _encode(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
     def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """As ``_encode``, for words of letters after one space: each is a single piece for the BPE model."""
-        if not words:
-            return []
-        text, normalizer = "".join(words), self.tokenizer.normalizer
-        text = normalizer.normalize_str(text) if normalizer else text
-        pieces = self.bytes_as_text.pre_tokenize_str(text)[0][0].split("Ġ")[1:]
-        merge = self.tokenizer.model.tokenize
-        return [array("I", [t.id for t in merge(self.space + p)]).tobytes() for p in pieces]
+        """As ``_encode``, for words of letters: each is a single piece for the BPE model."""
+        pieces = "\n".join(words).translate(self.model_text).split("\n") if words else []
+        merge, number = self.tokenizer.model.tokenize, attrgetter("id")
+        ids, ends = array("I"), [0]
+        for piece in pieces:
+            ids.extend(map(number, merge(piece)))
+            ends.append(4 * len(ids))
+        blob = ids.tobytes()
+        return [blob[a:b] for a, b in pairwise(ends)]
 
     def _learn(self, new: list[str]) -> None:
-        # A full stop or comma after a letter is a token of its own, so the word before it is looked up alone.
-        cut = [w for w in new if w[-1] in ".," and w[-2:-1].isascii() and w[-2:-1].isalpha()]
-        plain = set(new).difference(cut).union([w[:-1] for w in cut], ".,").difference(self.known)
-        letters = [w for w in plain if _LETTERS.fullmatch(w)]
-        others = list(plain.difference(letters))
-        self.known.update(zip(letters, self._encode_letters(letters), strict=True))
-        self.known.update(zip(others, self._encode(others), strict=True))
-        self.known.update([(w, self.known[w[:-1]] + self.known[w[-1]]) for w in cut])
+        # Punctuation after a letter is a piece of its own, so it and the word before it are looked up alone.
+        letters, others, cut = set(), set(), []
+        for w in new:
+            match = _WORD.fullmatch(w)
+            if not match:
+                others.add(w)
+                continue
+            word, end = match.groups()
+            letters.add(word)
+            if end:
+                others.add(end)
+                cut.append((w, word, end))
+        letters, others = letters.difference(self.known), others.difference(self.known)
+        for words, encode in ((list(letters), self._encode_letters), (list(others), self._encode)):
+            self.known.update(zip(words, encode(words), strict=True))
+        self.known.update([(w, self.known[word] + self.known[end]) for w, word, end in cut])
 
     def _pieces(self, texts: pa.Array) -> pa.ListArray:
         """Each text's words with the white space before them, and the white space at its end."""
@@ -98,11 +116,14 @@ class WordEncoder:
         pieces = self._pieces(pc.fill_null(texts.cast(pa.large_string()), ""))
         coded = pieces.flatten().dictionary_encode()
         words = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        new = [w for w in words if w and w not in self.known]
-        if new:
-            self._learn(new)
         self.known[""] = b""
-        found = pa.array([self.known[w] for w in words], pa.large_binary()).take(coded.indices)
+        ids = list(map(self.known.get, words))
+        new = [i for i, found in enumerate(ids) if found is None]
+        if new:
+            self._learn([words[i] for i in new])
+            for i in new:
+                ids[i] = self.known[words[i]]
+        found = pa.array(ids, pa.large_binary()).take(coded.indices)
         _, ends, values = found.buffers()
         bounds = np.frombuffer(ends, dtype=np.int64)[pieces.offsets.to_numpy()] // 4
         values = np.frombuffer(values or b"", dtype="<u4", count=bounds[-1])
