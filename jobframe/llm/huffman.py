@@ -57,7 +57,7 @@ class Codebook:
         # What the next ``longest`` bits of a block mean: a symbol and the length of its code.
         self.symbol_at = np.zeros(1 << self.longest, dtype=np.uint32)
         self.symbol_at[: spans.sum()] = np.repeat(symbols, spans)
-        self.length_at = np.ones(1 << self.longest, dtype=np.int64)
+        self.length_at = np.ones(1 << self.longest, dtype=np.uint8)
         self.length_at[: spans.sum()] = np.repeat(self.lengths[symbols], spans)
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:

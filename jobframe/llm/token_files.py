@@ -22,6 +22,7 @@ from jobframe.session import stored
 
 END_ID = 1
 BLOCK_IDS = 1 << 16
+COUNTED_IDS = 1 << 20  # counted at once
 _BLOCK = pa.schema(
     [
         ("part", pa.int64()),
@@ -43,9 +44,16 @@ def id_counts(tokens: DataFrame, vocabulary: int, wide: bool) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, counts = zstandard.ZstdDecompressor(), np.zeros(vocabulary, dtype=np.int64)
+        held, size = [], 0
         for batch in batches:
             for blob in batch["ids"].to_pylist():
-                counts += np.bincount(token_ids.unpack_ids(blob, wide, codec), minlength=vocabulary)
+                held.append(token_ids.unpack_ids(blob, wide, codec))
+                size += len(held[-1])
+                if size >= COUNTED_IDS:
+                    counts += np.bincount(np.concatenate(held), minlength=vocabulary)
+                    held, size = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(held), minlength=vocabulary)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 

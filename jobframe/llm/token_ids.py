@@ -81,21 +81,25 @@ class WordEncoder:
 
     def _learn(self, new: list[str]) -> None:
         # Punctuation after a letter is a piece of its own, so it and the word before it are looked up alone.
-        letters, others, cut = set(), set(), []
+        # Dictionaries keep the order of the words, so that memory is read in order too.
+        known, letters, others, cut = self.known, {}, {}, []
         for w in new:
             match = _WORD.fullmatch(w)
             if not match:
-                others.add(w)
-                continue
-            word, end = match.groups()
-            letters.add(word)
-            if end:
-                others.add(end)
+                others[w] = None
+            elif match.end(1) == len(w):
+                letters[w] = None
+            else:
+                word, end = match.groups()
+                if word not in known:
+                    letters[word] = None
+                if end not in known:
+                    others[end] = None
                 cut.append((w, word, end))
-        letters, others = letters.difference(self.known), others.difference(self.known)
-        for words, encode in ((list(letters), self._encode_letters), (list(others), self._encode)):
-            self.known.update(zip(words, encode(words), strict=True))
-        self.known.update([(w, self.known[word] + self.known[end]) for w, word, end in cut])
+        known.update(zip(letters, self._encode_letters(list(letters)), strict=True))
+        known.update(zip(others, self._encode(list(others)), strict=True))
+        for w, word, end in cut:
+            known[w] = known[word] + known[end]
 
     def _pieces(self, texts: pa.Array) -> pa.ListArray:
         """Each text's words with the white space before them, and the white space at its end."""
