@@ -2,8 +2,8 @@
 
 Texts are cut into overlapping windows of words.  A window and a template that
 share word shingles get the same MinHash value in one of 32 bands almost
-surely, which retrieves the template; the share of its shingles that stand in
-the window then decides.
+surely, which retrieves the template.  There its shingles are followed in their
+order, which tells notices in a row apart, and the share found decides on each.
 """
 
 from __future__ import annotations
@@ -69,12 +69,14 @@ class Templates:
     def __init__(self, texts: Mapping[str, str]):
         self.names = list(texts)
         self.shingles = []
+        self.steps = []
         for name, text in texts.items():
             data = np.frombuffer(text.encode(), dtype=np.uint8)
-            grams = np.unique(shingles(data, np.array([0, len(data)]))[0])
+            grams, steps = np.unique(shingles(data, np.array([0, len(data)]))[0], return_index=True)
             if not len(grams):
                 raise ValueError(f"the template {name} has fewer than {SHINGLE_WORDS} words")
             self.shingles.append(grams)
+            self.steps.append(steps)
         # stride -> values of each band and the template that has them
         self.bands: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         strides = [1 << int(len(g) - 1).bit_length() for g in self.shingles]
@@ -94,7 +96,7 @@ def _matches(known: Templates, data: np.ndarray, offsets: np.ndarray) -> list[tu
     grams, text, starts, ends = shingles(data, offsets)
     if not len(grams):
         return []
-    found = set()
+    found = []
     # Runs of shingles, never over the end of a text; two neighbouring runs make a window.
     first = np.flatnonzero(np.diff(text, prepend=-1))
     place = np.arange(len(grams)) - np.repeat(first, np.diff(first, append=len(grams)))
@@ -113,26 +115,50 @@ def _matches(known: Templates, data: np.ndarray, offsets: np.ndarray) -> list[tu
         values, members = known.bands[stride]
         for number, template in enumerate(members):
             hits = np.flatnonzero((window == values[:, number, None]).any(axis=0))
-            for hit in hits:
-                low = runs[hit]
-                last = hit + 1 + follows[hit]
-                high = runs[last] if last < len(runs) else len(grams)
-                inside = np.isin(grams[low:high], known.shingles[template])
-                share = len(np.unique(grams[low:high][inside])) / len(known.shingles[template])
-                if share >= LEAST_CONTAINED:
-                    at = low + np.flatnonzero(inside)
-                    found.add((int(text[low]), int(template), int(starts[at[0]]), int(ends[at[-1]]), share))
-    return _apart(found)
-
-
-def _apart(found: set[tuple[int, int, int, int, float]]) -> list[tuple[int, int, int, int, float]]:
-    """Of overlapping matches of one template, which neighbouring windows give, the fullest and then the first."""
-    out: list[tuple[int, int, int, int, float]] = []
-    for match in sorted(found, key=lambda m: (m[0], m[1], -m[4], m[2], m[3])):
-        same = [m for m in out if m[:2] == match[:2]]
-        if not any(match[2] < m[3] and m[2] < match[3] for m in same):
-            out.append(match)
-    return sorted(out, key=lambda m: (m[0], m[2], m[1]))
+            for low, high in _regions(runs[hits], text, stride):
+                for a, b, share in _copies(grams[low:high], known.shingles[template], known.steps[template]):
+                    found.append((int(text[low]), int(template), int(starts[low + a]), int(ends[low + b]), share))
+    return sorted(found, key=lambda m: (m[0], m[2], m[1]))
+
+
+def _regions(lows: np.ndarray, text: np.ndarray, stride: int) -> Iterator[tuple[int, int]]:
+    """Windows that start at ``lows``, with a run more on each side; those of one text that touch are one region."""
+    if not len(lows):
+        return
+    begin = np.maximum(lows - stride, np.searchsorted(text, text[lows]))
+    end = np.minimum(lows + 3 * stride, np.searchsorted(text, text[lows], side="right"))
+    new = np.flatnonzero(np.append(True, (begin[1:] > end[:-1]) | (text[lows[1:]] != text[lows[:-1]])))
+    yield from zip(begin[new].tolist(), end[np.append(new[1:], len(lows)) - 1].tolist(), strict=True)
+
+
+def _copies(grams: np.ndarray, template: np.ndarray, steps: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """First and last shingle of each copy of a template, and the share of its shingles found.
+
+    ``template`` is sorted; ``steps`` tells where in the template each shingle stands.
+    """
+    size = len(template)
+    nearest = np.minimum(np.searchsorted(template, grams), size - 1)
+    at = np.flatnonzero(template[nearest] == grams)
+    if not len(at):
+        return
+    # A copy goes forward through the template, so going back begins the next one, and so do many foreign words.
+    step = steps[nearest[at]]
+    ahead = np.diff(step)
+    cuts = np.flatnonzero((ahead <= 0) | (np.diff(at) - ahead > size // 4)) + 1
+    least = LEAST_CONTAINED * size
+    begin, seen = 0, set()
+    for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(at)], strict=True):
+        run = set(step[low:high].tolist())
+        # Parts too small to be copies make one together if they are near and differ, as when sentences are swapped.
+        near = at[high - 1] - at[begin] < size + size // 2
+        if seen and len(seen) < least and len(run) < least and near and len(run - seen) > len(run & seen):
+            seen |= run
+        else:
+            if seen and len(seen) >= least:
+                yield int(at[begin]), int(at[low - 1]), len(seen) / size
+            begin, seen = low, run
+    if len(seen) >= least:
+        yield int(at[begin]), int(at[-1]), len(seen) / size
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:

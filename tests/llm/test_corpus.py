@@ -265,6 +265,21 @@ def test_licences_are_found_where_they_stand(spark, docs, empty):
     assert license_scan.find_licenses(docs).isEmpty() and license_scan.find_licenses(empty).isEmpty()
 
 
+def test_licence_notices_in_a_row_are_told_apart(spark):
+    draw = random.Random(8)
+    rows, want = [], set()
+    for name, notice in license_scan.TEMPLATES.items():
+        for before in (0, 1, 5, 13, 30, 64):
+            for times, between in ((2, 0), (3, 0), (2, 3), (3, 4), (3, 40)):
+                text = sentence(draw, before) + " "
+                for _ in range(times):
+                    want.add((len(rows), name, len(text), len(text) + len(notice)))
+                    text += notice + " " + sentence(draw, between) + " "
+                rows.append((len(rows), text))
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.start, r.end) for r in found} == want and len(found) == len(want)
+
+
 def test_pipeline_on_odd_rows(spark, odd_dir):
     import corpus_pipeline
 
