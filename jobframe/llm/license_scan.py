@@ -8,7 +8,8 @@ order, which tells notices in a row apart, and the share found decides on each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +24,156 @@ LEAST_CONTAINED = 0.8
 # least 0.19, and 32 bands miss one window in 900.
 BANDS = 32
 
-# Wordings that licences and their stewards recommend for notices.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT text": (
+# Usual wordings of notices and passages of the licence texts.  A changed word alters five shingles, so
+# passages of 29 words or more are found with any one word changed.
+_GPL = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "{}General Public License as published by the Free Software Foundation"
+)
+_GPL_VERSION = _GPL + ", either version {} of the License, or (at your option) any later version"
+_GPL_ONLY = _GPL + ", version {}"
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met"
+)
+_BSD_CONDITIONS = (
+    f"{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions "
+    "and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+
+
+def _named(*names: str) -> tuple[str, ...]:
+    """Short notices that name a licence."""
+    forms = (
+        "Licensed under the {}",
+        "Released under the {}",
+        "Distributed under the {}",
+        "Available under the {}",
+        "Published under the {}",
+        "Provided under the {}",
+        "Covered by the {}",
+        "Governed by the {}",
+        "Subject to the {}",
+        "Under the terms of the {}",
+        "Use of this source code is governed by the {}",
+    )
+    return tuple(form.format(name) for name in names for form in forms)
+
+
+def _creative_commons(kind: str, short: str) -> tuple[str, ...]:
+    name = f"Creative Commons Attribution{kind} 4.0 International"
+    return (
+        f"This work is licensed under a {name} License",
+        f"This work is licensed under the {name} License",
+        f"Licensed under a {name} License",
+        f"Licensed under the {name} License",
+        f"Licensed under {name}",
+        f"{name} License",
+        f"Licensed under CC {short} 4.0",
+        f"Released under CC {short} 4.0",
+        f"Available under CC {short} 4.0",
+        f"Published under CC {short} 4.0",
+        f"Shared under CC {short} 4.0",
+        f"This work is licensed under CC {short} 4.0",
+        f"Licensed under the CC {short} 4.0",
+    )
+
+
+# licence -> its wordings
+TEMPLATES: dict[str, tuple[str, ...]] = {
+    "Apache-2.0": (
+        *_named("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 license"),
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    "MIT": (
+        *_named("MIT License"),
+        "Licensed under the terms of the MIT License",
+        "This project is licensed under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files, to deal in the Software without restriction",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files, to deal in the Software without restriction"
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions: The above copyright notice and this permission notice shall be included in all "
+        "copies or substantial portions of the Software.",
+    ),
+    "BSD": (
+        *_named("BSD License"),
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
+        _BSD,
+        _BSD_CONDITIONS,
+    ),
+    "BSD-2-Clause": _named("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": (
+        *_named("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission.",
+    ),
+    "GPL": (*_named("GNU General Public License"), _GPL.format("")),
+    "GPL-2.0": (
+        *_named("GNU General Public License, version 2", "GNU General Public License v2", "GNU GPL version 2"),
+        _GPL_VERSION.format("", 2),
+        _GPL_ONLY.format("", 2),
     ),
-    "BSD text": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met"
+    "GPL-3.0": (
+        "This work is licensed under the GNU General Public License, version 3",
+        *_named("GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL version 3"),
+        _GPL_VERSION.format("", 3),
+        _GPL_ONLY.format("", 3),
     ),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL text": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation"
+    "LGPL": (*_named("GNU Lesser General Public License"), _GPL.format("Lesser ")),
+    "LGPL-2.1": (
+        *_named("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1"),
+        _GPL_VERSION.format("Lesser ", 2.1),
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "LGPL-3.0": (
+        *_named("GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3"),
+        _GPL_VERSION.format("Lesser ", 3),
+    ),
+    "AGPL-3.0": (
+        *_named("GNU Affero General Public License"),
+        _GPL_VERSION.format("Affero ", 3),
+    ),
+    "MPL-2.0": (
+        *_named("Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    "ISC": (
+        *_named("ISC License"),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "CC-BY-4.0": _creative_commons("", "BY"),
+    "CC-BY-NC-4.0": _creative_commons("-NonCommercial", "BY-NC"),
+    "CC-BY-SA-4.0": _creative_commons("-ShareAlike", "BY-SA"),
+    "CC-BY-ND-4.0": _creative_commons("-NoDerivatives", "BY-ND"),
+    "CC-BY-NC-SA-4.0": _creative_commons("-NonCommercial-ShareAlike", "BY-NC-SA"),
+    "CC-BY-NC-ND-4.0": _creative_commons("-NonCommercial-NoDerivatives", "BY-NC-ND"),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means.",
+    ),
+}
+
+# What tells licences with nearly the same passages apart: where the plain text of a notice does not match, it is
+# another licence's.
+TELLING = {
+    "GPL": rb"(?!.*\b(lesser|library|affero)\b)",
+    "GPL-2.0": rb"(?!.*\b(lesser|library|affero)\b)(?=.*\bv?2\b)",
+    "GPL-3.0": rb"(?!.*\b(lesser|library|affero)\b)(?=.*\bv?3\b)",
+    "LGPL": rb"(?=.*\blesser\b)",
+    "LGPL-2.1": rb"(?=.*\blesser\b)(?=.*\bv?2\s+1\b)",
+    "LGPL-3.0": rb"(?=.*\blesser\b)(?=.*\bv?3\b)",
+    "AGPL-3.0": rb"(?=.*\baffero\b)",
 }
 
 # A-Z become small letters, ASCII punctuation becomes space; positions stay.
@@ -54,6 +183,8 @@ _PLAIN[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = 0x20
 
 _MULTIPLIERS = np.random.default_rng(0).integers(0, 1 << 63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+_LOW_BITS = np.uint64(0xFFFF)
+
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text number, start and end byte of each shingle of five words."""
@@ -66,24 +197,43 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 class Templates:
     """Templates by their MinHash values, in groups of similar length."""
 
-    def __init__(self, texts: Mapping[str, str]):
-        self.names = list(texts)
+    def __init__(self, licenses: Mapping[str, Iterable[str]]):
+        texts = [(name, text) for name, wordings in licenses.items() for text in dict.fromkeys(wordings)]
+        self.names = [name for name, _ in texts]
+        self.telling = [re.compile(TELLING.get(name, b""), re.DOTALL) for name in self.names]
         self.shingles = []
         self.steps = []
-        for name, text in texts.items():
+        for name, text in texts:
             data = np.frombuffer(text.encode(), dtype=np.uint8)
-            grams, steps = np.unique(shingles(data, np.array([0, len(data)]))[0], return_index=True)
+            grams = shingles(data, np.array([0, len(data)]))[0]
+            grams, steps, times = np.unique(grams, return_index=True, return_counts=True)
             if not len(grams):
-                raise ValueError(f"the template {name} has fewer than {SHINGLE_WORDS} words")
-            self.shingles.append(grams)
-            self.steps.append(steps)
-        # stride -> values of each band and the template that has them
-        self.bands: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+                raise ValueError(f"a template of {name} has fewer than {SHINGLE_WORDS} words")
+            # A shingle that a template repeats does not tell how far a copy has got.
+            once = times == times.min()
+            self.shingles.append(grams[once])
+            self.steps.append(steps[once])
+        # stride -> values of each band, the template that has them, and which low bits occur among them
+        self.bands: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         strides = [1 << int(len(g) - 1).bit_length() for g in self.shingles]
         for stride in sorted(set(strides)):
             members = np.array([i for i, s in enumerate(strides) if s == stride])
             values = np.stack([_minima(self.shingles[i], np.array([0]))[:, 0] for i in members], axis=1)
-            self.bands[stride] = values, members
+            low_bits = np.zeros((BANDS, int(_LOW_BITS) + 1), dtype=bool)
+            low_bits[np.arange(BANDS)[:, None], values & _LOW_BITS] = True
+            self.bands[stride] = values, members, low_bits
+
+    def retrieved(self, stride: int, window: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each template that shares a band's value with some windows, and those windows in order."""
+        values, members, low_bits = self.bands[stride]
+        pairs = []
+        for band in range(BANDS):
+            maybe = np.flatnonzero(low_bits[band][window[band] & _LOW_BITS])
+            hit, number = np.nonzero(window[band][maybe][:, None] == values[band])
+            pairs.append(number * window.shape[1] + maybe[hit])
+        number, at = np.divmod(np.unique(np.concatenate(pairs)), window.shape[1])
+        for one in np.unique(number):
+            yield int(members[one]), at[number == one]
 
 
 def _minima(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -112,13 +262,39 @@ def _matches(known: Templates, data: np.ndarray, offsets: np.ndarray) -> list[tu
             continue
         follows = np.append(text[runs[1:]] == text[runs[:-1]], False)
         window = np.where(follows, np.minimum(minima, np.roll(minima, -1, axis=1)), minima)
-        values, members = known.bands[stride]
-        for number, template in enumerate(members):
-            hits = np.flatnonzero((window == values[:, number, None]).any(axis=0))
+        for template, hits in known.retrieved(stride, window):
             for low, high in _regions(runs[hits], text, stride):
                 for a, b, share in _copies(grams[low:high], known.shingles[template], known.steps[template]):
-                    found.append((int(text[low]), int(template), int(starts[low + a]), int(ends[low + b]), share))
-    return sorted(found, key=lambda m: (m[0], m[2], m[1]))
+                    start, end = int(starts[low + a]), int(ends[low + b])
+                    if known.telling[template].match(_PLAIN[data[start:end]].tobytes()):
+                        found.append((int(text[low]), template, start, end, share))
+    return _fullest(known, found)
+
+
+def _fullest(known: Templates, found: list[tuple[int, int, int, int, float]]) -> list[tuple[int, int, int, int, float]]:
+    """One match for each notice: several wordings of a licence, and shorter ones of others, can stand in it."""
+    out: list[tuple[int, int, int, int, float]] = []
+    together: list[tuple[int, int, int, int, float]] = []
+
+    def settle() -> None:
+        kept: list[tuple[int, int, int, int, float]] = []
+        for m in sorted(together, key=lambda m: (-round(m[4] * len(known.shingles[m[1]])), -m[4], m[2], m[1])):
+            name = known.names[m[1]]
+            if not any(
+                k[2] <= m[2] and m[3] <= k[3] or name == known.names[k[1]] and m[2] < k[3] and k[2] < m[3] for k in kept
+            ):
+                kept.append(m)
+        out.extend(sorted(kept, key=lambda m: (m[2], m[1])))
+
+    reach = 0
+    for match in sorted(found, key=lambda m: m[2]):
+        if match[2] >= reach:
+            settle()
+            together = []
+        together.append(match)
+        reach = max(reach, match[3])
+    settle()
+    return out
 
 
 def _regions(lows: np.ndarray, text: np.ndarray, stride: int) -> Iterator[tuple[int, int]]:
@@ -161,9 +337,10 @@ def _copies(grams: np.ndarray, template: np.ndarray, steps: np.ndarray) -> Itera
         yield int(at[begin]), int(at[-1]), len(seen) / size
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: Mapping[str, Iterable[str]] = TEMPLATES) -> DataFrame:
     """(doc_id, license, start, end, contained) for each licence notice in the texts.
 
+    ``templates`` has the wordings of each licence, of five words at least.
     ``start`` and ``end`` (exclusive) count code points; ``contained`` is the
     share of the template's shingles found, 0.8 at least.  Case and ASCII
     punctuation do not matter.  Null, empty and short texts have no notice.

@@ -254,30 +254,48 @@ def test_secrets(spark, docs, empty):
 
 def test_licences_are_found_where_they_stand(spark, docs, empty):
     draw = random.Random(6)
-    long = license_scan.TEMPLATES["MIT text"].replace("restriction", "limitation")
-    notices = {**license_scan.TEMPLATES, "MIT text": long}
-    rows = [(i, f"é{sentence(draw, i * 7)} {t.upper()}. {sentence(draw, 30)}") for i, t in enumerate(notices.values())]
+    notices = [(name, t) for name, wordings in license_scan.TEMPLATES.items() for t in wordings]
+    rows = [(i, f"é{sentence(draw, i % 90 * 7)} {t.upper()}. {sentence(draw, 30)}") for i, (_, t) in enumerate(notices)]
     found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.license) for r in found} == set(enumerate(notices))
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
     for r in found:
-        if r.contained == 1:
-            assert rows[r.doc_id][1][r.start : r.end] == license_scan.TEMPLATES[r.license].upper().rstrip(".")
+        assert r.contained == 1
+        assert rows[r.doc_id][1][r.start : r.end] == notices[r.doc_id][1].upper().rstrip("./")
     assert license_scan.find_licenses(docs).isEmpty() and license_scan.find_licenses(empty).isEmpty()
 
 
+def test_changed_licence_notices_are_found(spark):
+    want = [
+        ("MIT", "Licensed under the MIT License"),
+        ("GPL-3.0", "This file is licensed under the GNU General Public License, version 3"),
+        ("GPL", license_scan.TEMPLATES["GPL-3.0"][-2].replace("version 3", "version 4")),
+        ("MIT", license_scan.TEMPLATES["MIT"][-2].replace("restriction", "limitation")),
+    ]
+    for name, wordings in license_scan.TEMPLATES.items():
+        for words in (t.split() for t in wordings):
+            if len(words) >= 33:
+                # Any inner word but the version, which tells the licences apart.
+                inner = [i for i in range(5, len(words) - 5) if not words[i][0].isdigit() and words[i] not in ("Lesser", "Affero")]
+                want += [(name, " ".join([*words[:i], "changed", *words[i + 1 :]])) for i in inner]
+    rows = [(i, f"one two {t} three four") for i, (_, t) in enumerate(want)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(want)]
+
+
 def test_licence_notices_in_a_row_are_told_apart(spark):
     draw = random.Random(8)
     rows, want = [], set()
-    for name, notice in license_scan.TEMPLATES.items():
-        for before in (0, 1, 5, 13, 30, 64):
-            for times, between in ((2, 0), (3, 0), (2, 3), (3, 4), (3, 40)):
-                text = sentence(draw, before) + " "
-                for _ in range(times):
-                    want.add((len(rows), name, len(text), len(text) + len(notice)))
-                    text += notice + " " + sentence(draw, between) + " "
-                rows.append((len(rows), text))
+    for name, wordings in license_scan.TEMPLATES.items():
+        for notice in (wordings[0], wordings[-1].rstrip("./")):
+            for before in (0, 1, 5, 13, 30, 64):
+                for times, between in ((2, 0), (3, 0), (2, 3), (3, 4), (3, 40)):
+                    text = sentence(draw, before) + " "
+                    for _ in range(times):
+                        want.add((len(rows), name, len(text), len(text) + len(notice)))
+                        text += notice + " " + sentence(draw, between) + " "
+                    rows.append((len(rows), text))
     found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.license, r.start, r.end) for r in found} == want and len(found) == len(want)
+    assert sorted((r.doc_id, r.license, r.start, r.end) for r in found) == sorted(want)
 
 
 def test_pipeline_on_odd_rows(spark, odd_dir):
