@@ -65,9 +65,9 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each document lies in 24 shuffled shards with equal numbers of rows."""
-    sharded = sharding.shuffle_into_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"), 24)
-    return sharded.select(
+    """Where each document lies in the files of 24 shuffled shards with equal numbers of rows."""
+    shuffled = sharding.shuffle_into_shards(read_table(spark, tables_dir, "documents"), 24)
+    return sharding.write_shards(shuffled, work_dir(spark, "shards")).select(
         "doc_id",
         "size",
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),

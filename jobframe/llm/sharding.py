@@ -2,7 +2,8 @@
 
 Pass one scatters the rows over buckets by a seeded hash, so that each bucket
 fits in memory.  Pass two shuffles each bucket (``shuffle`` swaps the elements
-of an array as Fisher and Yates do) and deals its rows to the shards in turn.
+of an array as Fisher and Yates do), deals its rows to the shards in turn and
+writes them there.
 Every step is a Spark SQL function.
 """
 
@@ -66,6 +67,12 @@ def shuffle_into_shards(
     )
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder for each shard, its rows in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write one folder for each shard, with all columns, and return the rows read back from there.
+
+    Each task writes the buckets it has shuffled, without another exchange.  The
+    rows of a file are in slot order; ``slot`` gives their place in the shard.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    written = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    return written.select(*[F.col(f"`{c}`") for c in sharded.columns])

@@ -32,7 +32,7 @@ from jobframe.llm import (
     token_ids,
 )
 from jobframe.llm.huffman import STRETCH, Codebook, code_lengths
-from jobframe.llm.queries import tokenizer_file
+from jobframe.llm.queries import document_shards, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -239,6 +239,16 @@ def test_shards_hold_every_row_once(docs, empty, texts):
     assert sharding.shuffle_into_shards(empty, 4).isEmpty()
 
 
+def test_shards_are_written_with_all_columns(spark, docs, empty, odd_dir, tmp_path):
+    shuffled = sharding.shuffle_into_shards(docs, 4, bucket_bytes=1000)
+    written = sharding.write_shards(shuffled, f"{tmp_path}/shards")
+    assert written.columns == shuffled.columns and sorted(written.collect(), key=str) == sorted(shuffled.collect(), key=str)
+    assert {p.name for p in tmp_path.glob("shards/shard=*")} == {f"shard={i}" for i in range(4)}
+    assert sharding.write_shards(sharding.shuffle_into_shards(empty, 4), f"{tmp_path}/none").isEmpty()
+    found = document_shards(spark, odd_dir)
+    assert found.inputFiles() and all("/shard=" in f for f in found.inputFiles())
+
+
 def test_secrets(spark, docs, empty):
     draw = random.Random(5)
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(400)]
