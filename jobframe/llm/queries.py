@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobframe.llm import (
+    alignment,
     exact_dedup,
     language,
     license_scan,
@@ -15,9 +16,11 @@ from jobframe.llm import (
     packing,
     quality,
     secret_scan,
+    sentence_pieces,
     sharding,
     simhash,
     token_files,
+    token_ids,
 )
 from jobframe.session import work_dir
 from jobframe.sources.tables import read_table
@@ -120,3 +123,21 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         count("random"),
     )
+
+
+def sentence_piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text decoded from them."""
+    model = sentence_pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
+    tokens = sentence_pieces.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return sentence_pieces.decode(tokens, model).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in every document."""
+    return alignment.align(
+        read_table(spark, tables_dir, "documents"),
+        token_ids.read_tokenizer(tokenizer_file("byte_bpe_50k.json")),
+        sentence_pieces.read_model(tokenizer_file("piece_bpe_32k.model")),
+    )

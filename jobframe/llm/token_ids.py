@@ -31,16 +31,36 @@ BLOCK_BYTES = 4 << 20
 CACHED_WORDS = 1_000_000
 
 # The characters that Unicode calls white space.
-_WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 # Texts with runs of white space or with white space at the end.
-_RUNS = f"[{_WHITE}](?:[ \n]|\\z)"
+_RUNS = f"[{WHITE}](?:[ \n]|\\z)"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A word of letters, and the punctuation after it.  An apostrophe may belong to the letters behind it.
 _WORD = re.compile(f"( ?[{_LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 
 
+def look_up(pieces: pa.ListArray, known: dict[str, bytes], learn: Callable[[list[str]], None]) -> list[np.ndarray]:
+    """The ids of each row's pieces in a row, from ``known``, to which ``learn`` adds pieces not met before."""
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    coded = pieces.flatten().dictionary_encode()
+    words = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    known[""] = b""
+    ids = list(map(known.get, words))
+    new = [i for i, found in enumerate(ids) if found is None]
+    if new:
+        learn([words[i] for i in new])
+        for i in new:
+            ids[i] = known[words[i]]
+    found = pa.array(ids, pa.large_binary()).take(coded.indices)
+    _, ends, values = found.buffers()
+    bounds = np.frombuffer(ends, dtype=np.int64)[pieces.offsets.to_numpy()] // 4
+    values = np.frombuffer(values or b"", dtype="<u4", count=bounds[-1])
+    return [values[a:b] for a, b in pairwise(bounds)]
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
@@ -52,7 +72,6 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # in a text their strings are ordinary text
         self.known: dict[str, bytes] = {}
         # What the BPE model gets for each letter, and for the space before a word, which some tokenizers drop.
         letters = filter(re.compile(f"[{_LETTERS}]").match, map(chr, range(256)))
@@ -115,23 +134,8 @@ class WordEncoder:
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids.  A null text counts as empty."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         pieces = self._pieces(pc.fill_null(texts.cast(pa.large_string()), ""))
-        coded = pieces.flatten().dictionary_encode()
-        words = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        self.known[""] = b""
-        ids = list(map(self.known.get, words))
-        new = [i for i, found in enumerate(ids) if found is None]
-        if new:
-            self._learn([words[i] for i in new])
-            for i in new:
-                ids[i] = self.known[words[i]]
-        found = pa.array(ids, pa.large_binary()).take(coded.indices)
-        _, ends, values = found.buffers()
-        bounds = np.frombuffer(ends, dtype=np.int64)[pieces.offsets.to_numpy()] // 4
-        values = np.frombuffer(values or b"", dtype="<u4", count=bounds[-1])
-        return [values[a:b] for a, b in pairwise(bounds)]
+        return look_up(pieces, self.known, self._learn)
 
 
 _encoders: dict[int, WordEncoder] = {}

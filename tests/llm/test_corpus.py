@@ -66,14 +66,13 @@ def empty(docs):
 
 def encoded(name: str, texts) -> list[np.ndarray]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], dtype="<u4") for t in texts]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encoded_one_by_one_give_the_ids_of_whole_texts(name):
     draw = random.Random(3)
-    texts = ["", None, " ", "\n\n", "a ", "a\x00b", "x  y", "É é ß İstanbul", "<|endoftext|> a", " a, b. c,. 1.", "it's"]
+    texts = ["", None, " ", "\n\n", "a ", "a\x00b", "x  y", "É é ß İstanbul", "<|endoftext|> a", "a  <|endoftext|>b <|startoftext|>", " a, b. c,. 1.", "it's"]
     texts += ["".join(draw.choices("ab é.,'\n\t  \x00Z9!s \x1c\x85", k=draw.randint(1, 40))) for _ in range(1000)]
     found = token_ids.WordEncoder(token_ids.read_tokenizer(tokenizer_file(name))).ids(pa.array(texts, pa.string()))
     assert [x.tolist() for x in found] == [x[:-1].tolist() for x in encoded(name, texts)]
