@@ -14,12 +14,13 @@ a pair found in every text costs a row for each block, not for each text.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+from array import array
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,14 @@ from tokenizers import Tokenizer
 from jobframe.llm.hot_keys import join_facts
 from jobframe.llm.sentence_pieces import SPACE, spaced_words
 from jobframe.llm.textblocks import text_blocks
-from jobframe.llm.token_ids import WHITE
+from jobframe.llm.token_ids import WordEncoder, look_up
 from jobframe.session import stored
 
-BLOCK_BYTES = 8 << 20
-CACHED_WORDS = 500_000
+BLOCK_BYTES = 4 << 20
+CACHED_WORDS = 300_000
+# Pairs of ids and the number of a text in its block share 64 bits.
+_ID_BITS = 20
+_ID_MASK = (1 << _ID_BITS) - 1
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 # What is known of a text once it is aligned, and once the pairs of the corpus are counted.
 _ALIGNED = {"key": "binary", **dict.fromkeys(("key_rows", *MEASURES), "long"), "groups_sha256": "string"}
@@ -69,129 +73,123 @@ def piece_surfaces(library: SentencePieceProcessor) -> list[bytes]:
     ]
 
 
-def groups(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> list[tuple[list[int], list[int]]]:
-    """The two lists of tokens, cut where a token of both ends at the same byte."""
-    found, i, j, first_i, first_j, end_a, end_b = [], 0, 0, 0, 0, 0, 0
-    while i < len(a) or j < len(b):
-        if end_a <= end_b:
-            end_a += a_sizes[i]
-            i += 1
-        else:
-            end_b += b_sizes[j]
-            j += 1
-        if end_a == end_b:
-            found.append((a[first_i:i], b[first_j:j]))
-            first_i, first_j = i, j
-    return found
+def _ends(sizes: np.ndarray) -> np.ndarray:
+    """0, and the sum of the sizes up to each of them."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-class Aligner:
-    """Aligns texts word by word and remembers the alignment of words it has seen.
+def _different(group: np.ndarray, ids: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids of each group, how often each occurs there, and where each group's ids begin."""
+    keys, times = np.unique(group << _ID_BITS | ids, return_counts=True)
+    return keys & _ID_MASK, times, np.searchsorted(keys >> _ID_BITS, np.arange(groups + 1))
 
-    Neither tokenizer joins characters across the start of a white space that
-    follows a word, so the groups of a text are those of its words.
-    """
+
+class Aligner:
+    """Tokenises texts both ways, remembering the ids of words, and aligns them in blocks."""
 
     def __init__(self, tokenizer_json: str, model: bytes):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # in a text their strings are ordinary text
+        self.first = WordEncoder(tokenizer_json)
+        self.first.tokenizer.encode_special_tokens = True  # in a text their strings are ordinary text
         self.library = SentencePieceProcessor(model_proto=model)
-        self.a, self.b = byte_level_surfaces(self.tokenizer), piece_surfaces(self.library)
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[str, int] = {"": 0}
-        # For each word: its measures, its groups as text, and its linked pairs with how often each occurs.
-        self.measures = [(0, 0, 0, 0)]
-        self.shown = [b""]
-        self.pairs: list[list[int]] = [[]]
-        self.times: list[list[int]] = [[]]
-        self.unlike = [False]
-
-    def learn(self, words: list[str]) -> None:
-        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.pieces: dict[str, bytes] = {}
+        surfaces = byte_level_surfaces(self.first.tokenizer), piece_surfaces(self.library)
+        self.surfaces = [pa.array(s, pa.large_binary()) for s in surfaces]
+        numbers = [[str(i).encode() for i in range(len(s))] for s in surfaces]
+        # How each token is written inside of its half of a group and at the end of it.
+        self.shown = pa.array([n + end for half, last in zip(numbers, (b"|", b";"), strict=True) for end in (b",", last) for n in half])
+
+    def _learn(self, words: list[str]) -> None:
         # The library puts a space before each text, and nothing at all before an empty one.
-        pieces = self.library.encode([w[1:] for w in words], num_threads=1)
-        for word, code, b in zip(words, coded, pieces, strict=True):
-            a, b, whole = code.ids, b or [self.library.piece_to_id(SPACE)], word.encode()
-            in_a, in_b = [self.a[i] for i in a], [self.b[i] for i in b]
-            unlike = b"".join(in_a) != whole or b"".join(in_b) != whole
-            found = [] if unlike else groups(a, b, list(map(len, in_a)), list(map(len, in_b)))
-            links: Counter[int] = Counter()
-            for x, y in found:
-                if len(x) == len(y) == 1:
-                    links[x[0] << 32 | y[0]] += 1
-                else:
-                    ys = Counter(y).items()
-                    for i, m in Counter(x).items():
-                        for j, n in ys:
-                            links[i << 32 | j] += m * n
-            self.known[word] = len(self.shown)
-            self.measures.append((len(a), len(b), len(found), sum(links.values())))
-            self.shown.append("".join(f"{','.join(map(str, x))}|{','.join(map(str, y))};" for x, y in found).encode())
-            self.pairs.append(list(links))
-            self.times.append(list(links.values()))
-            self.unlike.append(unlike)
+        found = self.library.encode([w[1:] for w in words], num_threads=1)
+        lone = [self.library.piece_to_id(SPACE)]
+        self.pieces.update((w, array("I", x or lone).tobytes()) for w, x in zip(words, found, strict=True))
+
+    def tokens(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For both tokenizers, the ids of all texts in a row, their lengths in bytes, and where each text's ids end.
+
+        A text that one of them does not give back byte by byte has none.
+        """
+        for known in (self.first.known, self.pieces):
+            if len(known) > CACHED_WORDS:
+                known.clear()
+        spaced = pc.replace_substring_regex(texts.cast(pa.large_string()), r"\A", " ")
+        found = [self.first.ids(spaced), look_up(spaced_words(texts, f" {SPACE}"), self.pieces, self._learn)]
+        whole, same = spaced.cast(pa.large_binary()).to_pylist(), np.ones(len(texts), dtype=bool)
+        for ids, surfaces in zip(found, self.surfaces, strict=True):
+            ends = _ends([len(x) for x in ids])
+            _, offsets, data = surfaces.take(pa.array(np.concatenate(ids))).buffers()
+            cuts, data = np.frombuffer(offsets, dtype=np.int64)[ends], memoryview(data or b"")
+            same &= [bytes(data[a:b]) == t for a, b, t in zip(cuts[:-1], cuts[1:], whole, strict=True)]
+        out = []
+        for ids, surfaces in zip(found, self.surfaces, strict=True):
+            kept = [x if s else x[:0] for x, s in zip(ids, same, strict=True)]
+            flat = np.concatenate(kept).astype(np.int64)
+            out.append((flat, pc.binary_length(surfaces).to_numpy()[flat], _ends([len(x) for x in kept])))
+        return out
 
     def block(self, number: int, keys: pa.Array, copies: np.ndarray, texts: pa.Array) -> dict:
         """One row of the table of blocks, see ``align_texts``."""
-        if len(self.known) > CACHED_WORDS:
-            self.clear()
-        words = spaced_words(texts, WHITE + SPACE)
-        coded = words.flatten().dictionary_encode()
-        names = coded.dictionary.cast(pa.large_string()).to_pylist()
-        new = [w for w in names if w not in self.known]
-        if new:
-            self.learn(new)
-        at = [self.known[w] for w in names]
-        word, bounds = coded.indices.to_numpy(), words.offsets.to_numpy()
-        text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        unlike = np.bincount(text, np.array([self.unlike[i] for i in at], dtype=bool)[word], len(texts)) > 0
-
-        sums = np.zeros((len(word) + 1, len(MEASURES)), dtype=np.int64)
-        np.cumsum(np.array([self.measures[i] for i in at], dtype=np.int64).reshape(-1, len(MEASURES))[word], axis=0, out=sums[1:])
-        measures = np.where(unlike[:, None], 0, sums[bounds[1:]] - sums[bounds[:-1]])
-        shown = pa.array([self.shown[i] for i in at], pa.large_binary()).take(coded.indices)
-        ends = np.frombuffer(shown.buffers()[1], dtype=np.int64)[bounds] if len(word) else np.zeros(len(bounds), np.int64)
-        data = memoryview(shown.buffers()[2] or b"")
-        digests = [
-            "" if u or a == b else hashlib.sha256(data[a : b - 1]).hexdigest()
-            for u, a, b in zip(unlike, ends[:-1], ends[1:], strict=True)
-        ]
-
-        # The different pairs of each text: first its different words, then their pairs.
-        sizes = np.array([len(self.pairs[i]) for i in at], dtype=np.int64)
-        flat = np.array([p for i in at for p in self.pairs[i]], dtype=np.int64)
-        often = np.array([n for i in at for n in self.times[i]], dtype=np.int64)
-        pairs, code = np.unique(flat, return_inverse=True)
-        firsts = np.cumsum(sizes) - sizes
-        held, repeats = np.unique((text * len(at) + word)[~unlike[text]], return_counts=True)
-        held_text, held_word = np.divmod(held, max(1, len(at)))
-        size = sizes[held_word]
-        spot = np.repeat(firsts[held_word] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        entry = np.repeat(held_text, size) * max(1, len(pairs)) + code[spot]
-        order = np.argsort(entry, kind="stable")
-        entry, times = entry[order], (often[spot] * np.repeat(repeats, size))[order]
+        (a, a_sizes, a_texts), (b, b_sizes, b_texts) = self.tokens(texts)
+        # Texts end alike for both, so all of them can be cut as if they were one.
+        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_last, b_last = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
+        n = len(cuts)
+        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        a_many, b_many = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+        text_groups = np.searchsorted(a_last, a_texts)
+        links = _ends(a_many * b_many)
+        measures = [np.diff(x) for x in (a_texts, b_texts, text_groups, links[text_groups])]
+
+        # The groups in writing: the tokens of both in turns, each with the mark behind it.
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        marks = np.cumsum([0, *(len(s) for s in self.surfaces for _ in (0, 1))])
+        order[np.arange(len(a)) + _ends(b_many)[a_group]] = a + marks[0] + np.isin(a_ends, cuts) * marks[1]
+        order[np.arange(len(b)) + _ends(a_many)[b_group + 1]] = b + marks[2] + np.isin(b_ends, cuts) * (marks[3] - marks[2])
+        _, offsets, data = self.shown.take(pa.array(order)).buffers()
+        ends, data = np.frombuffer(offsets, dtype=np.int32)[a_texts + b_texts], memoryview(data or b"")
+        digests = [hashlib.sha256(data[i : j - 1]).hexdigest() if i < j else "" for i, j in pairwise(ends.tolist())]
+
+        # Every different first id of a group with every different second one, and how many links that stands for.
+        xs, x_times, x_at = _different(a_group, a, n)
+        ys, y_times, y_at = _different(b_group, b, n)
+        x_group = np.repeat(np.arange(n), np.diff(x_at))
+        width = np.diff(y_at)[x_group]
+        x = np.repeat(np.arange(len(xs)), width)
+        y = np.arange(len(x)) + np.repeat(y_at[x_group] - _ends(width)[:-1], width)
+        text = np.repeat(np.arange(len(texts)), np.diff(text_groups))[x_group[x]]
+        entry = text << 2 * _ID_BITS | xs[x] << _ID_BITS | ys[y]
+        sort = np.argsort(entry, kind="stable")
+        entry, times = entry[sort], (x_times[x] * y_times[y])[sort]
         start = np.flatnonzero(np.diff(entry, prepend=-1))
-        times = np.add.reduceat(times, start) if len(start) else times
-        entry_text, entry_code = np.divmod(entry[start], max(1, len(pairs)))
-        weights = np.zeros(len(pairs), dtype=np.int64)
-        np.add.at(weights, entry_code, copies[entry_text])
-        present = weights > 0  # a word may occur in unlike texts alone
-        rank = np.cumsum(present) - 1
-        rows = zip(keys.to_pylist(), copies.tolist(), *measures.T.tolist(), digests, strict=True)
-        names = ("key", "key_rows", *MEASURES, "groups_sha256")
+        entry, times = entry[start], np.add.reduceat(times, start) if len(start) else times
+        text = entry >> 2 * _ID_BITS
+        pairs, codes = np.unique(entry & ((1 << 2 * _ID_BITS) - 1), return_inverse=True)
+        weights = np.bincount(codes, copies[text], len(pairs)).astype(np.int64)
+        rows = zip(keys.to_pylist(), copies.tolist(), *(m.tolist() for m in measures), digests, strict=True)
         return {
             "block": number,
-            "texts": [dict(zip(names, row, strict=True)) for row in rows],
-            "pairs": pairs[present].tobytes(),
-            "weights": weights[present].tobytes(),
-            "bounds": np.searchsorted(entry_text, np.arange(len(texts) + 1)).tobytes(),
-            "codes": rank[entry_code].astype(np.int32).tobytes(),
+            "texts": [dict(zip(_ALIGNED, row, strict=True)) for row in rows],
+            "pairs": pairs.tobytes(),
+            "weights": weights.tobytes(),
+            "bounds": np.searchsorted(text, np.arange(len(texts) + 1)).tobytes(),
+            "codes": codes.astype(np.int32).tobytes(),
             "times": times.tobytes(),
         }
 
 
+_aligners: dict[int, Aligner] = {}
+
+
+def aligner(tokenizer_json: str, model: bytes) -> Aligner:
+    """One aligner for each worker process, kept from task to task."""
+    key = hash((tokenizer_json, model))
+    if key not in _aligners:
+        _aligners.clear()
+        _aligners[key] = Aligner(tokenizer_json, model)
+    return _aligners[key]
+
+
 def align_texts(texts: DataFrame, tokenizer_json: str, model: bytes) -> DataFrame:
     """Blocks of aligned texts; ``texts`` has text, key and key_rows, the number of its copies.
 
@@ -203,13 +201,12 @@ def align_texts(texts: DataFrame, tokenizer_json: str, model: bytes) -> DataFram
     ddl = f"block long, texts array<struct<{_ddl(_ALIGNED)}>>, {_ddl(dict.fromkeys(_PARTS, 'binary'))}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(tokenizer_json, model)
         number = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             copies = batch["key_rows"].to_numpy()
             for low, high, _, _ in text_blocks(batch["text"], BLOCK_BYTES):
                 part = batch.slice(low, high - low)
-                row = aligner.block(next(number), part["key"], copies[low:high], part["text"])
+                row = aligner(tokenizer_json, model).block(next(number), part["key"], copies[low:high], part["text"])
                 yield pa.RecordBatch.from_pylist([row], schema)
 
     return texts.select("text", "key", "key_rows").mapInArrow(run, ddl)
@@ -274,7 +271,7 @@ def align(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFrame:
     blocks = stored(align_texts(texts.select("text", key, "key_rows"), tokenizer_json, model), "aligned-blocks")
 
     each = pair_counts(blocks)
-    same_a = Window.partitionBy(F.shiftright("pair", 32))
+    same_a = Window.partitionBy(F.shiftright("pair", _ID_BITS))
     counts = each.groupBy("pair").agg(F.sum("weight").alias("documents"))
     counts = counts.withColumn("best", F.col("documents") == F.max("documents").over(same_a))
     # A block's pairs are sorted, and so is what is found for them.
