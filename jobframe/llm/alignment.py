@@ -34,8 +34,8 @@ from jobframe.llm.textblocks import text_blocks
 from jobframe.llm.token_ids import WordEncoder, look_up
 from jobframe.session import stored
 
-BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 300_000
+BLOCK_BYTES = 1 << 20
+CACHED_WORDS = 200_000
 # Pairs of ids and the number of a text in its block share 64 bits.
 _ID_BITS = 20
 _ID_MASK = (1 << _ID_BITS) - 1
