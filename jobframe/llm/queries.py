@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobframe.llm import (
     alignment,
+    collocations,
     exact_dedup,
     language,
     license_scan,
@@ -141,3 +142,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         token_ids.read_tokenizer(tokenizer_file("byte_bpe_50k.json")),
         sentence_pieces.read_model(tokenizer_file("piece_bpe_32k.model")),
     )
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
