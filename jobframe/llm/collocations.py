@@ -28,7 +28,7 @@ from jobframe.session import stored
 LEAST_COUNT = 10
 PHRASES = 2000
 ABSORBED_PERCENT = 50
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 TILE = 512
 TOP_WORDS = 10_000
 
@@ -111,7 +111,7 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(found), np.concatenate(times)
 
 
-def _neighbours(ids: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _neighbours(ids: pa.Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where two ids stand together, and both of them."""
     row = np.frombuffer(ids, dtype=np.int32).astype(np.int64)
     at = np.flatnonzero((row[:-1] >= 0) & (row[1:] >= 0))
@@ -123,8 +123,8 @@ def pair_rows(sequences: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, ids in zip(batch["block"].to_pylist(), batch["ids"].to_pylist(), strict=True):
-                keys, n = count_pairs(*_neighbours(ids)[1:])
+            for block, ids in zip(batch["block"].to_pylist(), batch["ids"], strict=True):
+                keys, n = count_pairs(*_neighbours(ids.as_buffer())[1:])
                 columns = [np.full(len(keys), block), keys >> 32, keys & 0xFFFFFFFF, n]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["block", "left", "right", "f"])
 
@@ -136,14 +136,14 @@ def word_ids(blocks: DataFrame, found: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch["codes"].to_pylist(), batch["words"].to_pylist(), batch["found"], strict=True)
+            rows = zip(batch["codes"], batch["words"].to_pylist(), batch["found"], strict=True)
             out = []
             for codes, words, known in rows:
                 ids = np.full(words + 1, -1, dtype=np.int32)  # the last one is that of code -1
                 if known.is_valid:
                     place, new = (c.to_numpy() for c in known.values.flatten())
                     ids[place] = new
-                out.append(ids[np.frombuffer(codes, dtype=np.int32)].tobytes())
+                out.append(ids[np.frombuffer(codes.as_buffer(), dtype=np.int32)].tobytes())
             yield pa.RecordBatch.from_arrays([batch["block"], pa.array(out, pa.binary())], ["block", "ids"])
 
     asked = blocks.select("block", "codes", F.size("words").alias("words")).join(found, "block", "left")
@@ -156,12 +156,12 @@ def pair_ids(sequences: DataFrame, found: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for ids, known in zip(batch["ids"].to_pylist(), batch["found"], strict=True):
+            for ids, known in zip(batch["ids"], batch["found"], strict=True):
                 left, right, new = (c.to_numpy() for c in known.values.flatten())
                 keys = left << 32 | right
-                at, a, b = _neighbours(ids)
+                at, a, b = _neighbours(ids.as_buffer())
                 spot = np.minimum(np.searchsorted(keys, a << 32 | b), len(keys) - 1)
-                pairs = np.full(len(ids) // 4, -1, dtype=np.int32)
+                pairs = np.full(len(ids.as_buffer()) // 4, -1, dtype=np.int32)
                 pairs[at] = np.where(keys[spot] == a << 32 | b, new[spot], -1)
                 out.append(pairs.tobytes())
             yield pa.RecordBatch.from_arrays([batch["block"], pa.array(out, pa.binary())], ["block", "ids"])
