@@ -16,6 +16,7 @@ from jobframe.operators import curate as cur
 from jobframe.operators import models as m
 from jobframe.operators import reports as rep
 from jobframe.sources import raw_store
+from jobframe.sources.tables import with_row_key
 
 REPORT_SCHEMA = "report string, label string, postings bigint, value double"
 
@@ -31,8 +32,9 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, store: str, out_dir: str
     raw_store.land(spark, lines, store)
     raw = raw_store.read_postings(spark, store)
 
+    # The row key splits the rows for the models without regard to their values.
     curated_path = f"{out_dir}/curated"
-    write_curated(cur.curate(raw), curated_path)
+    write_curated(cur.curate(with_row_key(raw), keep=("row_key",)), curated_path)
     curated = spark.read.parquet(curated_path)
 
     reports = {
@@ -61,8 +63,7 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, store: str, out_dir: str
     for name, df in reports.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}")
 
-    # The table was just written, so its files have no lasting names; the row itself is the key.
-    fs = m.build_features(curated.withColumn("row_key", F.xxhash64(*curated.columns)))
+    fs = m.build_features(curated)
     for name, file_name in (("linear_regression", "slr_model_evaluation.txt"), ("random_forest", "rf_model_evaluation.txt")):
         line = m.evaluate(spark, name, fs).first().line
         m.write_metric_line(spark, line, f"{out_dir}/{file_name}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobframe.plans import landing as plans
 from jobframe.plans.reports import curated
-from jobframe.schema import POSTING_FIELDS
+from jobframe.schema import POSTING_FIELDS, RAW_SCHEMA
 from jobframe.sources import raw_store, scrape_csv
 
 AMOUNTS = ("min_amount", "max_amount")
@@ -147,6 +147,55 @@ def test_resume_lands_pending_files_once(spark, sf0001, tmp_path):
     assert raw_store.read_postings(spark, store).count() == after
 
 
+def _store(spark, store, rows):
+    """A raw store of made-up rows (source_file, job_url, landed_at)."""
+    df = spark.createDataFrame(rows, "source_file string, job_url string, landed_at string")
+    df = df.withColumn("landed_at", F.to_timestamp("landed_at"))
+    missing = {f: F.lit(None).cast(RAW_SCHEMA[f].dataType) for f in RAW_SCHEMA.fieldNames() if f not in df.columns}
+    raw_store.append_rows(df.withColumns(missing), store)
+
+
+def _held(spark, store):
+    """What any Parquet reader sees in the raw table."""
+    return sorted((r.source_file, r.job_url) for r in spark.read.parquet(f"{store}/postings").collect())
+
+
+def test_reload_replaces_each_file_and_keeps_the_others(spark, tmp_path):
+    store, day = str(tmp_path / "store"), "2024-01-01 00:00:00"
+    _store(spark, store, [("a b/1+%.jsonl", "old", day), ("a b/1+%.jsonl", "old", day), ("bad/2", "old", day), ("other", "x", day), ("other", "x", day)])
+    lines = [("a b/1+%.jsonl", 1, '{"job_url": "new"}'), ("bad/2", 1, "{"), ("fresh", 1, '{"job_url": "y"}'), ("none", 1, "")]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, text string")
+    want = [("a b/1+%.jsonl", "new"), ("fresh", "y"), ("other", "x"), ("other", "x")]
+    for _ in range(2):
+        raw_store.reload(spark, df, store)
+        assert _held(spark, store) == want
+    raw_store.reload(spark, df.filter("file_name = 'bad/2'").withColumn("text", F.lit('{"job_url": "z"}')), store)
+    assert _held(spark, store) == sorted([*want, ("bad/2", "z")])
+
+
+def test_resume_drops_what_a_stopped_load_left(spark, tmp_path):
+    store, first, second = str(tmp_path / "store"), "2024-01-01 00:00:00", "2024-01-02 00:00:00"
+    _store(spark, store, [("a", "kept", first), ("a", "stopped", second), ("b", "stopped", second), ("c", "unknown load", first)])
+    log = [("a", 1, "committed", first), ("a", 2, "failed", second), ("b", 1, "started", second)]
+    log = spark.createDataFrame(log, "file_name string, attempt int, status string, started_at string")
+    raw_store.append_log(store, log.withColumns({"started_at": F.to_timestamp("started_at"), "finished_at": F.lit(None).cast("timestamp")}))
+    lines = spark.createDataFrame([(f, 1, '{"job_url": "landed"}') for f in "abd"], "file_name string, line_no long, text string")
+    for _ in range(2):
+        raw_store.resume(spark, lines, store)
+        assert _held(spark, store) == [("a", "kept"), ("b", "landed"), ("c", "unknown load"), ("d", "landed")]
+
+
+def test_one_file_loads_by_its_path_alone(spark, tmp_path):
+    folder = tmp_path / "in" / "day 1"
+    folder.mkdir(parents=True)
+    (folder / "x.jsonl").write_text('{"job_url": "1"}\n{bad\n{"job_url": "2"}\n')
+    (folder / "y.jsonl").write_text('{"job_url": "3"}\n')
+    raw_store.load_files(spark, str(folder / "x.jsonl"), str(tmp_path / "one"))
+    assert _held(spark, tmp_path / "one") == [("x.jsonl", "1"), ("x.jsonl", "2")]
+    raw_store.load_files(spark, str(tmp_path / "in"), str(tmp_path / "all"))
+    assert _held(spark, tmp_path / "all") == [("day 1/x.jsonl", "1"), ("day 1/x.jsonl", "2"), ("day 1/y.jsonl", "3")]
+
+
 def _python_csv(tables_dir):
     rows = []
     for fn, body in pd.read_parquet(f"{tables_dir}/scrape_files.parquet").itertuples(index=False):
