@@ -20,6 +20,17 @@ def validate_posting_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.validate_files(posting_lines(spark, tables_dir))
 
 
+def landing_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which keys, with which kinds of value, the boards really send in each landing file."""
+    return landing.schema_drift(posting_lines(spark, tables_dir))
+
+
+def reconcile_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings lost, doubled or left half-loaded in landing, file by file."""
+    log = read_table(spark, tables_dir, "batch_log")
+    return landing.reconcile(posting_lines(spark, tables_dir), log, raw_postings(spark, tables_dir))
+
+
 def land_posting_files(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Land every landing file into a raw store and return the rows this load wrote.
 
