@@ -23,22 +23,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from jobframe.functions.dates import iso_date, utc_date
+from jobframe.session import stored
 
 HASH_BUCKETS = 1024
 
 
+def search_terms(requests: DataFrame) -> DataFrame:
+    """Each request once for each of its boards, with the lower-cased ``term`` and the age limit in ``days``."""
+    return requests.withColumns(
+        {
+            "site": F.explode(F.array_distinct("sites")),
+            "term": F.lower(F.regexp_replace("search_term", "^\\s+|\\s+$", "")),
+            "days": F.ceil(F.col("hours_old") / F.lit(24.0)).cast("int"),
+        }
+    )
+
+
 def candidates(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, site, job_url, day, date_posted) for every matching posting, each URL once."""
-    req = requests.select(
+    req = search_terms(requests).select(
         "request_id",
-        F.explode(F.array_distinct("sites")).alias("site"),
-        F.lower(F.regexp_replace(F.col("search_term"), "^\\s+|\\s+$", "")).alias("_term"),
+        "site",
+        F.col("term").alias("_term"),
         F.col("location").alias("_location"),
         "results_wanted",
-        F.when(
-            F.col("hours_old").isNotNull(),
-            F.date_sub(utc_date(F.col("as_of")), F.ceil(F.col("hours_old") / F.lit(24.0)).cast("int")),
-        ).alias("_earliest"),
+        F.date_sub(utc_date(F.col("as_of")), F.col("days")).alias("_earliest"),
     )
     posts = raw.select(
         "site",
@@ -49,9 +58,8 @@ def candidates(raw: DataFrame, requests: DataFrame) -> DataFrame:
         F.lower(F.col("description")).alias("_description"),
         F.col("location").alias("_post_location"),
     )
-    # Requests are a handful of saved searches: the join is on site with the
-    # term, location and age tests as a residual condition.
-    joined = posts.join(F.broadcast(req), "site").filter(
+    # Spark broadcasts the requests if their measured size allows it.
+    joined = posts.join(req, "site").filter(
         (F.coalesce(F.col("_title").contains(F.col("_term")), F.lit(False))
          | F.coalesce(F.col("_description").contains(F.col("_term")), F.lit(False)))
         & (F.col("_location").isNull() | (F.col("_post_location") == F.col("_location")))
@@ -90,4 +98,4 @@ def newest_per_group(cands: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame
 
 
 def search_postings(raw: DataFrame, requests: DataFrame) -> DataFrame:
-    return newest_per_group(candidates(raw, requests))
+    return newest_per_group(stored(candidates(raw, requests), "search-candidates"))

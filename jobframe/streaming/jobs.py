@@ -16,7 +16,8 @@ from jobframe.schema import RAW_SCHEMA
 from jobframe.sources import landing, raw_store
 
 
-def _finish(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def finish(writer, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start the stream; with ``once``, wait until it has worked through what is there."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     q = writer.start()
@@ -58,7 +59,7 @@ def land_files(
         lines = landing.split_file_lines(named)
         raw_store.land(batch.sparkSession, lines, store, mode="replace")
 
-    return _finish(files.writeStream.foreachBatch(land_batch), checkpoint, once)
+    return finish(files.writeStream.foreachBatch(land_batch), checkpoint, once)
 
 
 def curate_stream(
@@ -66,7 +67,7 @@ def curate_stream(
 ) -> StreamingQuery:
     """Append curated rows as raw postings arrive (a stateless projection and filter)."""
     curated = cur.curate(raw_stream(spark, raw_dir))
-    return _finish(curated.writeStream.format("parquet").option("path", curated_dir).outputMode("append"), checkpoint, once)
+    return finish(curated.writeStream.format("parquet").option("path", curated_dir).outputMode("append"), checkpoint, once)
 
 
 def dedupe_stream(
@@ -76,18 +77,18 @@ def dedupe_stream(
     first = raw_stream(spark, raw_dir).select("job_url", "site", "title", "company", "date_posted").dropDuplicates(
         ["job_url"]
     )
-    return _finish(first.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint, once)
+    return finish(first.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint, once)
 
 
 def _complete_table(
-    agg: DataFrame, out_dir: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame], once: bool
+    agg: DataFrame, out_dir: str, checkpoint: str, result: Callable[[DataFrame], DataFrame], once: bool
 ) -> StreamingQuery:
     """Keep a small result table current: each batch's complete result replaces it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(out_dir)
+        result(batch).write.mode("overwrite").parquet(out_dir)
 
-    return _finish(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint, once)
+    return finish(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint, once)
 
 
 def remote_split_stream(spark, raw_dir: str, out_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -95,7 +96,7 @@ def remote_split_stream(spark, raw_dir: str, out_dir: str, checkpoint: str, once
         F.count_if(F.col("is_remote").eqNullSafe(True)).alias("a"), F.count(F.lit(1)).alias("total")
     )
 
-    def finish(batch: DataFrame) -> DataFrame:
+    def result(batch: DataFrame) -> DataFrame:
         rows = F.array(
             F.struct(F.lit("Remote Jobs").alias("label"), F.col("a").alias("postings"), "total"),
             F.struct(F.lit("Non-Remote Jobs").alias("label"), (F.col("total") - F.col("a")).alias("postings"), "total"),
@@ -104,7 +105,7 @@ def remote_split_stream(spark, raw_dir: str, out_dir: str, checkpoint: str, once
             "label", "postings", percent(F.col("postings"), F.col("total")).alias("percent")
         )
 
-    return _complete_table(agg, out_dir, checkpoint, finish, once)
+    return _complete_table(agg, out_dir, checkpoint, result, once)
 
 
 def watchlist_stream(spark, raw_dir: str, out_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -114,7 +115,7 @@ def watchlist_stream(spark, raw_dir: str, out_dir: str, checkpoint: str, once: b
     ]
     agg = raw_stream(spark, raw_dir).agg(*aggs)
 
-    def finish(batch: DataFrame) -> DataFrame:
+    def result(batch: DataFrame) -> DataFrame:
         rows = F.array(
             *[
                 F.struct(F.lit(i + 1).cast("int").alias("position"), F.lit(label).alias("label"), F.col(f"n{i}").alias("postings"))
@@ -123,7 +124,7 @@ def watchlist_stream(spark, raw_dir: str, out_dir: str, checkpoint: str, once: b
         )
         return batch.select(F.inline(rows))
 
-    return _complete_table(agg, out_dir, checkpoint, finish, once)
+    return _complete_table(agg, out_dir, checkpoint, result, once)
 
 
 def salary_by_title_stream(spark, raw_dir: str, out_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -167,4 +168,4 @@ def postings_per_day_watermarked_stream(
         .agg(F.count(F.lit(1)).alias("postings"))
         .select(F.to_date("event_time").alias("day"), "site", "postings")
     )
-    return _finish(agg.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint, once)
+    return finish(agg.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint, once)
