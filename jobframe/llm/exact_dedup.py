@@ -95,10 +95,13 @@ def find_copies(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
     empty one.  Columns of ``docs`` with the names of results are replaced.
     """
     added = ("keep_id", "group_size", "kept", "text_sha256")
+    names = [c for c in docs.columns if c not in added]
+    # Other columns have plain names meanwhile, so that they clash with none of these.
+    plain = [c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(names)]
+    docs = docs.select(*[F.col(f"`{c}`") for c in names]).toDF(*plain)
     index = build_index(docs, work_dir(docs.sparkSession, "text-index"), bucket_texts)
-    rows = docs.drop(*added).withColumn("_text", normalised(F.col("text")))
-    rows = rows.withColumns({"_hash": F.xxhash64("_text"), "text_sha256": F.sha2("_text", 256)}).drop("_text")
-    found = index.select(F.col("hash").alias("_hash"), "text_sha256", "keep_id", "group_size")
-    return rows.join(found, ["_hash", "text_sha256"]).drop("_hash").withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    )
+    rows = docs.withColumn("norm", normalised(F.col("text")))
+    rows = rows.withColumns({"hash": F.xxhash64("norm"), "text_sha256": F.sha2("norm", 256)}).drop("norm")
+    found = rows.join(index.select("hash", "text_sha256", "keep_id", "group_size"), ["hash", "text_sha256"])
+    found = found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return found.select(*plain, *added).toDF(*names, *added)

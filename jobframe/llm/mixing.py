@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobframe.session import stored
+
 TEMPERATURE = 0.7
 _LARGEST_MEAN = 16.0
 
@@ -62,6 +64,9 @@ def mix(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: int = 0) -
     byte.  Repeated rows repeat equally often.  An empty table gives an empty one.
     """
     names = [c for c in docs.columns if c not in ("copy", "rate")]
+    # Other columns have plain names meanwhile, so that they clash with none of these.
+    plain = [c if c in ("doc_id", "text", "source") else f"_{i}" for i, c in enumerate(names)]
+    docs = docs.select(*[F.col(f"`{c}`") for c in names]).toDF(*plain)
     stats = docs.groupBy("source").agg(
         F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + F.lit(1)).alias("bytes")
     )
@@ -73,6 +78,8 @@ def mix(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: int = 0) -
         (F.col("weight") / F.col("all_weight") * F.lit(size) * F.col("all_bytes") / F.col("bytes")).alias("rate"),
     )
     rates = rates.mapInPandas(_thresholds, "_source string, rate double, draws int, table array<double>")
+    # One row for each source.  Once it is stored, Spark knows its size and, if that allows it, sends it to the documents.
+    rates = stored(rates, "source-rates")
 
     # The Poisson distribution is inverted: as many copies as its function has values up to the hashed number.
     copies = F.aggregate(
@@ -81,11 +88,10 @@ def mix(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: int = 0) -
         lambda sum_, draw: sum_
         + F.size(F.filter("table", lambda p: p <= _uniform(F.lit(seed), F.col("doc_id"), F.col("text"), draw))),
     )
-    kept = docs.select(*[F.col(f"`{c}`") for c in names]).join(
-        rates, F.col("source").eqNullSafe(F.col("_source"))
-    )
+    kept = docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
     repeated = kept.withColumn("_copies", copies).filter("_copies > 0").select(
-        *[F.col(f"`{c}`") for c in names], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"), "rate"
+        *plain, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"), "rate"
     )
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return repeated.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    order = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy")
+    mixed = repeated.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    return mixed.toDF(*names, "copy", "rate")

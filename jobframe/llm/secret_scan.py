@@ -31,7 +31,7 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 # Ordinary identifiers, to learn from.
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_][A-Za-z0-9_]{5,}")
 
-# Documents drawn to learn from, about.
+# Documents drawn to learn ordinary identifiers from, about.
 SAMPLE_DOCUMENTS = 20_000
 # Mean log-likelihood ratio for each character above which a word counts as random.
 LEAST_RATIO = 1.0
@@ -64,7 +64,7 @@ def steps(word: str) -> np.ndarray:
 
 
 def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """(word, is_random) from about ``documents`` texts, drawn by a hash of doc_id.
+    """(word, is_random): secrets of all texts and identifiers of about ``documents``, drawn by a hash of doc_id.
 
     The values that the fixed patterns find are labelled random, identifiers
     outside their matches ordinary.
@@ -74,20 +74,22 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["text"].to_pylist():
+            for text, drawn in zip(batch["text"].to_pylist(), batch["drawn"].to_pylist(), strict=True):
                 spans = pattern_spans(text)
+                if not spans and not drawn:
+                    continue
                 secret = [re.split("[:=]", text[a:b])[-1].strip(" \"'") if k == "assign" else text[a:b] for a, b, k in spans]
                 rest = text
                 for a, b, _ in spans:
                     rest = rest[:a] + " " * (b - a) + rest[b:]
-                plain = IDENTIFIER.findall(rest)
+                plain = IDENTIFIER.findall(rest) if drawn else []
                 labels = [True] * len(secret) + [False] * len(plain)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(secret + plain, pa.string()), pa.array(labels, pa.bool_())], ["word", "is_random"]
                 )
 
-    drawn = docs.filter(F.col("text").isNotNull() & (draw < documents / max(total, 1))).select("text")
-    return drawn.mapInArrow(run, "word string, is_random boolean")
+    texts = docs.filter("text IS NOT NULL").select("text", (draw < documents / max(total, 1)).alias("drawn"))
+    return texts.mapInArrow(run, "word string, is_random boolean")
 
 
 def train(samples: DataFrame) -> np.ndarray | None:

@@ -25,8 +25,9 @@ def shuffle_into_shards(
     ``size`` is the UTF-8 length of ``text`` plus 8 bytes; a null text has
     none.  ``shard`` runs from 0 to ``shards`` - 1 and ``slot``, the place in
     the shard, from 0 without gaps; the numbers of rows differ by at most one.
-    The same rows and seed give the same result on any cluster.  Rows with
-    equal doc_id and text share a bucket.  An empty table gives an empty one.
+    Which bucket a row goes to depends on the seed and the row alone; its place
+    there also depends on how Spark deals the buckets to tasks.  Rows with equal
+    doc_id and text share a bucket.  An empty table gives an empty one.
     A column of ``docs`` named size, shard or slot is replaced.
     """
     names = [c for c in docs.columns if c not in ("size", "shard", "slot")]

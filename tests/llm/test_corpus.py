@@ -56,6 +56,7 @@ def docs(spark, texts):
     rows = [(i, t, None if i % 5 == 0 else "en", None if i % 4 == 0 else f"s{i % 3}", 1) for i, t in enumerate(texts)]
     # Extra columns, some named like results.
     extra = {"kept": F.lit("own"), "size": F.lit(1), "score": F.lit("x"), "copy": F.lit(0), "a.b": F.lit(2)}
+    extra |= {c: F.lit(3) for c in ("draws", "table", "_source", "_order", "_text", "_hash", "norm", "hash")}
     return spark.createDataFrame(rows, SCHEMA).withColumns(extra)
 
 
@@ -261,6 +262,13 @@ def test_secrets(spark, docs, empty):
     assert secret_scan.train(secret_scan.labelled_samples(empty)) is None
 
 
+def test_one_secret_in_a_large_corpus_is_learnt_from(spark):
+    text = "CASE WHEN id = 29999 THEN 'token = aB3dE5gH7jK9mN1p' ELSE 'an ordinary_identifier' END AS text"
+    samples = secret_scan.labelled_samples(spark.range(30_000).selectExpr("id AS doc_id", text), documents=1000)
+    assert samples.filter("is_random").count() == 1 and 1000 < samples.count() < 3000
+    assert secret_scan.train(samples) is not None
+
+
 def test_licences_are_found_where_they_stand(spark, docs, empty):
     draw = random.Random(6)
     notices = [(name, t) for name, wordings in license_scan.TEMPLATES.items() for t in wordings]
