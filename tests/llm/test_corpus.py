@@ -327,6 +327,23 @@ def test_pipeline_on_odd_rows(spark, odd_dir):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count() > 0
 
 
+def test_pipeline_takes_any_column_and_keeps_documents_without_an_id(spark, odd_dir):
+    import corpus_pipeline
+
+    draw = random.Random(11)
+    texts = [sentence(draw, 80, string.ascii_lowercase) for _ in range(12)]
+    rows = [(i if i % 3 else None, t, None if i % 2 else "web", i) for i, t in enumerate([*texts, texts[1], texts[3]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n int")
+    docs = docs.withColumns({c: F.col("n") for c in ("a.b", "kept", "key", "component_id", "copy", "draws", "hash")})
+    assert corpus_pipeline.keep_good(spark, docs, odd_dir).columns == docs.columns
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        docs = stage(spark, docs, odd_dir)
+        found = docs.collect()
+        assert sorted(r.text for r in found) == sorted(texts) and all(r["a.b"] == r.kept == r.key == r.hash == r.n for r in found)
+    mixed = corpus_pipeline.mix_sources(spark, docs, odd_dir)
+    assert mixed.columns == docs.columns and mixed.filter("kept != n OR draws != n").isEmpty()
+
+
 def test_crc_of_ids_is_that_of_their_bytes(spark):
     ids = np.array([1, 70000], dtype="<u4").tobytes()
     assert spark.createDataFrame([(ids,)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)
