@@ -119,16 +119,16 @@ def _neighbours(ids: pa.Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def pair_rows(sequences: DataFrame) -> DataFrame:
-    """(block, left, right, f): how often two ids stand together in each block."""
+    """(block, pair, f): how often two ids stand together in each block, the pair as left << 32 | right."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, ids in zip(batch["block"].to_pylist(), batch["ids"], strict=True):
                 keys, n = count_pairs(*_neighbours(ids.as_buffer())[1:])
-                columns = [np.full(len(keys), block), keys >> 32, keys & 0xFFFFFFFF, n]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["block", "left", "right", "f"])
+                columns = [np.full(len(keys), block), keys, n]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["block", "pair", "f"])
 
-    return sequences.mapInArrow(run, "block long, left long, right long, f long")
+    return sequences.mapInArrow(run, "block long, pair long, f long")
 
 
 def word_ids(blocks: DataFrame, found: DataFrame) -> DataFrame:
@@ -157,8 +157,7 @@ def pair_ids(sequences: DataFrame, found: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for ids, known in zip(batch["ids"], batch["found"], strict=True):
-                left, right, new = (c.to_numpy() for c in known.values.flatten())
-                keys = left << 32 | right
+                keys, new = (c.to_numpy() for c in known.values.flatten())
                 at, a, b = _neighbours(ids.as_buffer())
                 spot = np.minimum(np.searchsorted(keys, a << 32 | b), len(keys) - 1)
                 pairs = np.full(len(ids.as_buffer()) // 4, -1, dtype=np.int32)
@@ -206,20 +205,26 @@ def find_collocations(
     blocks = stored(word_blocks(docs), "word-blocks")
     held = blocks.select("block", F.posexplode("words").alias("place", "w")).select("block", "place", "w.*")
     sizes = held.groupBy("lang").agg(F.sum("n").alias("n"))
-    counts = held.groupBy("lang", "word").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
-    words = stored(ranked(counts, "f", "lang", "word"), "frequent-words")
-    found = held.join(words, ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("found"))
-    sequences = stored(word_ids(blocks, found), "word-ids")
-
-    def frequent(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("left", "right").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
-
-    rows = pair_rows(sequences)
-    pairs = stored(ranked(frequent(rows), "f", "left", "right"), "frequent-pairs")
-    found = rows.join(pairs.drop("f"), ["left", "right"]).groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("left", "right", "id"))).alias("found")
+
+    def frequent(rows: DataFrame, count: str, *keys: str) -> DataFrame:
+        """The blocks' rows of frequent keys, ``count`` summed over all blocks; a block has each key once."""
+        total = F.sum(count).over(Window.partitionBy(*keys))
+        return rows.withColumn("f", total).filter(F.col("f") >= least)
+
+    held = stored(frequent(held, "n", "lang", "word").drop("n"), "frequent-words")
+    words = stored(ranked(held.groupBy("lang", "word").agg(F.max("f").alias("f")), "f", "lang", "word"), "word-ranks")
+    found = held.drop("f").join(words, ["lang", "word"]).groupBy("block")
+    sequences = stored(word_ids(blocks, found.agg(F.collect_list(F.struct("place", "id")).alias("found"))), "word-ids")
+
+    rows = stored(frequent(pair_rows(sequences), "f", "pair"), "frequent-pairs")
+    pairs = stored(ranked(rows.groupBy("pair").agg(F.max("f").alias("f")), "f", "pair"), "pair-ranks")
+    found = rows.drop("f").join(pairs, "pair").groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("pair", "id"))).alias("found")
     )
-    triples = stored(frequent(pair_rows(pair_ids(sequences, found))), "frequent-triples")
+    triples = pair_rows(pair_ids(sequences, found)).groupBy("pair").agg(F.sum("f").alias("f"))
+    left, right = F.shiftright("pair", 32).alias("left"), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("right")
+    triples = stored(triples.filter(F.col("f") >= least).select(left, right, "f"), "frequent-triples")
+    pairs = pairs.select("id", left, right, "f")
 
     named = with_word(pairs, words, "left", {"lang": "lang", "word": "w1", "f": "f1"})
     named = stored(with_word(named, words, "right", {"word": "w2", "f": "f2"}), "named-pairs")
