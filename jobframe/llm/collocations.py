@@ -141,8 +141,8 @@ def word_ids(blocks: DataFrame, found: DataFrame) -> DataFrame:
             for codes, words, known in rows:
                 ids = np.full(words + 1, -1, dtype=np.int32)  # the last one is that of code -1
                 if known.is_valid:
-                    place, new = (c.to_numpy() for c in known.values.flatten())
-                    ids[place] = new
+                    found = known.values.to_numpy()
+                    ids[found >> 32] = found & 0xFFFFFFFF
                 out.append(ids[np.frombuffer(codes.as_buffer(), dtype=np.int32)].tobytes())
             yield pa.RecordBatch.from_arrays([batch["block"], pa.array(out, pa.binary())], ["block", "ids"])
 
@@ -206,19 +206,17 @@ def find_collocations(
     held = blocks.select("block", F.posexplode("words").alias("place", "w")).select("block", "place", "w.*")
     sizes = held.groupBy("lang").agg(F.sum("n").alias("n"))
 
-    def frequent(rows: DataFrame, count: str, *keys: str) -> DataFrame:
-        """The blocks' rows of frequent keys, ``count`` summed over all blocks; a block has each key once."""
-        total = F.sum(count).over(Window.partitionBy(*keys))
-        return rows.withColumn("f", total).filter(F.col("f") >= least)
-
-    held = stored(frequent(held, "n", "lang", "word").drop("n"), "frequent-words")
-    words = stored(ranked(held.groupBy("lang", "word").agg(F.max("f").alias("f")), "f", "lang", "word"), "word-ranks")
-    found = held.drop("f").join(words, ["lang", "word"]).groupBy("block")
-    sequences = stored(word_ids(blocks, found.agg(F.collect_list(F.struct("place", "id")).alias("found"))), "word-ids")
-
-    rows = stored(frequent(pair_rows(sequences), "f", "pair"), "frequent-pairs")
-    pairs = stored(ranked(rows.groupBy("pair").agg(F.max("f").alias("f")), "f", "pair"), "pair-ranks")
-    found = rows.drop("f").join(pairs, "pair").groupBy("block").agg(
+    counts = held.groupBy("lang", "word").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
+    words = stored(ranked(counts, "f", "lang", "word"), "frequent-words")
+    # Place and id in one number: lists of numbers take a third of the room of lists of pairs.
+    known = held.drop("n").join(words.drop("f"), ["lang", "word"])
+    known = known.select("block", (F.shiftleft(F.col("place").cast("long"), 32) + F.col("id")).alias("known"))
+    sequences = stored(word_ids(blocks, known.groupBy("block").agg(F.collect_list("known").alias("found"))), "word-ids")
+
+    rows = pair_rows(sequences)
+    pairs = rows.groupBy("pair").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
+    pairs = stored(ranked(pairs, "f", "pair"), "frequent-pairs")
+    found = rows.drop("f").join(pairs.drop("f"), "pair").groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("pair", "id"))).alias("found")
     )
     triples = pair_rows(pair_ids(sequences, found)).groupBy("pair").agg(F.sum("f").alias("f"))
