@@ -169,6 +169,8 @@ def test_reload_replaces_each_file_and_keeps_the_others(spark, tmp_path):
     for _ in range(2):
         raw_store.reload(spark, df, store)
         assert _held(spark, store) == want
+    raw_store.reload(spark, df, f"{store}-new")
+    assert _held(spark, f"{store}-new") == want[:2]
     raw_store.reload(spark, df.filter("file_name = 'bad/2'").withColumn("text", F.lit('{"job_url": "z"}')), store)
     assert _held(spark, store) == sorted([*want, ("bad/2", "z")])
 
