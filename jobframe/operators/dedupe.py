@@ -50,12 +50,14 @@ def duplicate_url_report(raw: DataFrame) -> DataFrame:
 
 def cross_board_duplicates(raw: DataFrame) -> DataFrame:
     """Jobs (normalised company, title, location) advertised on two or more sites."""
+
+    def key(name: str):
+        return F.lower(F.regexp_replace(name, "^\\s+|\\s+$", "")).alias(f"{name}_key")
+
     keyed = raw.filter(
         F.col("company").isNotNull() & F.col("title").isNotNull() & F.col("location").isNotNull()
     ).select(
-        F.lower(F.trim("company")).alias("company_key"),
-        F.lower(F.trim("title")).alias("title_key"),
-        F.lower(F.trim("location")).alias("location_key"),
+        *map(key, ("company", "title", "location")),
         "site",
     )
     per_site = keyed.groupBy("company_key", "title_key", "location_key", "site").agg(F.count(F.lit(1)).alias("n"))

@@ -220,7 +220,9 @@ def company_rank_within_category(curated: DataFrame, min_postings: int = 3, k: i
 
 
 def salary_histogram(curated: DataFrame, width: float = 10000.0) -> DataFrame:
-    bucket = (F.floor(F.col("avg_salary_yearly") / F.lit(width)) * F.lit(int(width))).cast("long")
+    """Postings per range of salaries, named by its start; infinite salaries are counted under null."""
+    finite = F.when(F.abs("avg_salary_yearly") < float("inf"), F.col("avg_salary_yearly"))
+    bucket = (F.floor(finite / F.lit(width)) * F.lit(int(width))).cast("long")
     return curated.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("postings"))
 
 
