@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BUCKET_BYTES = 8 << 20
+MOST_TASKS = 20_000
 ROW_BYTES = 8
 
 
@@ -25,15 +26,16 @@ def shuffle_into_shards(
     ``size`` is the UTF-8 length of ``text`` plus 8 bytes; a null text has
     none.  ``shard`` runs from 0 to ``shards`` - 1 and ``slot``, the place in
     the shard, from 0 without gaps; the numbers of rows differ by at most one.
-    Which bucket a row goes to depends on the seed and the row alone; its place
-    there also depends on how Spark deals the buckets to tasks.  Rows with equal
-    doc_id and text share a bucket.  An empty table gives an empty one.
+    The order depends on the seed and the rows alone, not on the cluster or on
+    how the rows are divided among tasks.  Rows with equal doc_id and text share
+    a bucket.  An empty table gives an empty one.
     A column of ``docs`` named size, shard or slot is replaced.
     """
     names = [c for c in docs.columns if c not in ("size", "shard", "slot")]
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
     total = docs.agg(F.coalesce(F.sum(size), F.lit(0)).alias("total")).first().total
     buckets = total // bucket_bytes + 1
+    tasks = min(buckets, MOST_TASKS)
 
     def scattered(df: DataFrame) -> DataFrame:
         return df.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.crc32("text")), F.lit(buckets)))
@@ -52,10 +54,14 @@ def shuffle_into_shards(
     row = F.struct(size.alias("size"), *[F.col(f"`{c}`") for c in names])
     shuffled = (
         scattered(docs)
-        .select("_bucket", row.alias("row"))
-        .groupBy("_bucket")
-        # Sorted first: rows arrive from the network in any order, and the result must not depend on it.
-        .agg(F.shuffle(F.array_sort(F.collect_list("row")), F.lit(seed)).alias("rows"))
+        .select("_bucket", F.pmod("_bucket", F.lit(tasks)).cast("int").alias("_task"), row.alias("row"))
+        # ``shuffle`` draws from a generator of its task.  So the bucket, not the session, says which task it
+        # goes to, and tasks take buckets and rows in their order, not in that of their arrival.
+        .repartitionById(tasks, "_task")
+        .groupBy("_task", "_bucket")
+        .agg(F.array_sort(F.collect_list("row")).alias("rows"))
+        .sortWithinPartitions("_bucket")
+        .select("_bucket", F.shuffle("rows", F.lit(seed)).alias("rows"))
         .join(starts, "_bucket")
         .select("start", F.posexplode("rows").alias("i", "row"))
     )

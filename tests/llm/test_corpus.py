@@ -170,8 +170,8 @@ def test_languages(spark, docs, empty):
 def test_exact_copies(spark, docs, empty, texts):
     low = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     plain = [(t or "").translate(low) for t in texts]
-    for bucket_texts in (50_000, 2):
-        rows = exact_dedup.find_copies(docs, bucket_texts).collect()
+    for limits in ((), (100, 0), (1, 3)):
+        rows = exact_dedup.find_copies(docs, *limits).collect()
         assert len(rows) == len(texts)
         for r in rows:
             same = [i for i, t in enumerate(plain) if t == plain[r.doc_id]]
@@ -180,6 +180,23 @@ def test_exact_copies(spark, docs, empty, texts):
     assert exact_dedup.find_copies(empty).isEmpty()
 
 
+def test_copies_are_found_through_the_directory(spark, tmp_path):
+    texts = [f"text {i % 300}" for i in range(900)] + ["the most frequent text"] * 900
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hashes = df.groupBy(F.xxhash64("text").alias("hash")).agg(
+        F.max(F.length("text").cast("long")).alias("text_bytes"), F.sum(F.length("text")).alias("all_bytes"), F.count("*").alias("n")
+    )
+    directory, depth = exact_dedup.build_directory(hashes, f"{tmp_path}/directory", 100, 2)
+    slots = directory.collect()
+    assert sorted(r.slot for r in slots) == list(range(1 << depth)) and len({r.bucket for r in slots}) < len(slots)
+    assert max(r.parts for r in slots) > 10
+    index = exact_dedup.build_index(df, directory, depth, f"{tmp_path}/index")
+    assert {r.keep_id: r.group_size for r in index.collect()} == {**{i: 3 for i in range(600, 900)}, 1799: 900}
+    # Without half of the directory, half of the texts cannot be found.
+    part = exact_dedup.build_index(df, directory.filter(f"slot < {1 << depth - 1}"), depth, f"{tmp_path}/half")
+    assert 100 < part.count() < 200
+
+
 def test_near_pairs_connect_what_brute_force_connects(spark):
     draw = np.random.default_rng(4)
     centres = draw.integers(0, 1 << 64, 30, dtype=np.uint64)
@@ -239,6 +256,21 @@ def test_shards_hold_every_row_once(docs, empty, texts):
     assert sharding.shuffle_into_shards(empty, 4).isEmpty()
 
 
+def test_shards_do_not_depend_on_the_partitions(spark):
+    df = spark.range(1000).selectExpr("id AS doc_id", "repeat(id, 20) AS text")
+
+    def places(rows):
+        return {r.doc_id: (r.shard, r.slot) for r in sharding.shuffle_into_shards(rows, 3, bucket_bytes=5000).collect()}
+
+    before, setting = places(df), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    assert places(df.repartition(7, "text")) == before
+    spark.conf.set("spark.sql.shuffle.partitions", setting)
+    # Rows of a bucket do not stay together in their order.
+    order = [i for i, _ in sorted(before.items(), key=lambda p: (p[1][1], p[1][0]))]
+    assert sum(a < b for a, b in zip(order, order[1:], strict=False)) in range(400, 600)
+
+
 def test_shards_are_written_with_all_columns(spark, docs, empty, odd_dir, tmp_path):
     shuffled = sharding.shuffle_into_shards(docs, 4, bucket_bytes=1000)
     written = sharding.write_shards(shuffled, f"{tmp_path}/shards")
