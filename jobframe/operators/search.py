@@ -1,8 +1,10 @@
 """Saved job searches over the raw store, capped per board.
 
 A request names boards, a term, a location and a maximum age, and wants the
-newest ``results_wanted`` postings per board.  The cap is applied without
-sorting a board's candidates in one task:
+newest ``results_wanted`` postings per board.  One automaton holds the terms
+of all searches and finds those in a text in a single pass, so the work grows
+with the postings and the matches, not with postings times searches.  The cap
+is applied without sorting a board's candidates in one task:
 
 1. candidates are counted per (request, board, day, hash bucket), a small
    aggregate;
@@ -18,6 +20,11 @@ leave open.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,6 +33,7 @@ from jobframe.functions.dates import iso_date, utc_date
 from jobframe.session import stored
 
 HASH_BUCKETS = 1024
+TERMS_AT_ONCE = 100_000
 
 
 def search_terms(requests: DataFrame) -> DataFrame:
@@ -39,12 +47,46 @@ def search_terms(requests: DataFrame) -> DataFrame:
     )
 
 
+def with_terms(postings: DataFrame, terms: DataFrame, at_once: int = TERMS_AT_ONCE) -> DataFrame:
+    """Each row once for every ``term`` that its ``_title`` or ``_description`` contains.
+
+    The texts are read once for every ``at_once`` different terms, which
+    bounds the memory of the driver and of each task.  An empty term is in every text.
+    """
+    terms = terms.select("term").filter("term IS NOT NULL").distinct()
+    passes = max(1, -(-terms.count() // at_once))
+
+    def one_pass(number: int) -> DataFrame:
+        words = [r.term for r in terms.filter(F.pmod(F.xxhash64("term"), F.lit(passes)) == number).collect()]
+
+        @F.pandas_udf("array<string>")
+        def found(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+            automaton = Automaton()
+            for word in filter(None, words):
+                automaton.add_word(word, word)
+            automaton.make_automaton()
+            always = {""} & set(words)
+            for columns in batches:
+                rows = []
+                for pair in zip(*columns, strict=True):
+                    texts = [text for text in pair if text is not None]
+                    hits = set(always) if texts else set()
+                    if len(automaton):
+                        hits.update(word for text in texts for _, word in automaton.iter(text))
+                    rows.append(list(hits))
+                yield pd.Series(rows, dtype=object)
+
+        return postings.withColumn("term", F.explode(found("_title", "_description"))).drop("_title", "_description")
+
+    return reduce(DataFrame.unionByName, map(one_pass, range(passes)))
+
+
 def candidates(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, site, job_url, day, date_posted) for every matching posting, each URL once."""
     req = search_terms(requests).select(
         "request_id",
         "site",
-        F.col("term").alias("_term"),
+        "term",
         F.col("location").alias("_location"),
         "results_wanted",
         F.date_sub(utc_date(F.col("as_of")), F.col("days")).alias("_earliest"),
@@ -59,10 +101,8 @@ def candidates(raw: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("location").alias("_post_location"),
     )
     # Spark broadcasts the requests if their measured size allows it.
-    joined = posts.join(req, "site").filter(
-        (F.coalesce(F.col("_title").contains(F.col("_term")), F.lit(False))
-         | F.coalesce(F.col("_description").contains(F.col("_term")), F.lit(False)))
-        & (F.col("_location").isNull() | (F.col("_post_location") == F.col("_location")))
+    joined = with_terms(posts, req).join(req, ["site", "term"]).filter(
+        (F.col("_location").isNull() | (F.col("_post_location") == F.col("_location")))
         & (F.col("_earliest").isNull() | (F.col("day") >= F.col("_earliest")))
     )
     # Each URL counts once per request and board; keep its newest date.

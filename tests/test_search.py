@@ -8,6 +8,7 @@ import unicodedata
 
 import pandas as pd
 
+from jobframe.operators import search as srch
 from jobframe.operators.components import component_roots
 from jobframe.plans import search
 from tests.compare import duckdb_rows
@@ -57,6 +58,24 @@ def test_search_caps_and_keeps_newest(spark, sf001):
             assert min(kept) >= max(dropped)
 
 
+def test_many_searches_find_what_each_finds_alone(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/raw_postings.parquet")
+    texts = [t.lower() for r in raw.select("title", "description").limit(60).collect() for t in r if t]
+    terms = {t[i : i + 3 + i % 9].strip() for t in texts for i in range(0, min(len(t), 400), 13)}
+    terms |= {"", "no such words", "e", "en", "engineer", "İ", "日本"}
+    known = spark.createDataFrame([(t,) for t in terms], "term string")
+    posts = raw.selectExpr("job_url", "landed_at", "lower(title) AS _title", "lower(description) AS _description").distinct()
+    odd = [("u1", "", None), ("u2", None, None), ("u3", "İx日本", "en"), ("u4", "engi", "neer")]
+    posts = posts.unionByName(spark.createDataFrame(odd, "job_url string, _title string, _description string"), True)
+    want = posts.join(known, (posts._title.contains(known.term) | posts._description.contains(known.term)))
+    want = want.select("job_url", "landed_at", "term")
+    assert len(terms) > 500 and want.count() > 10_000
+    for at_once in (100_000, 300):
+        got = srch.with_terms(posts, known, at_once)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert srch.with_terms(posts, known.limit(0)).isEmpty()
+
+
 def test_search_handles_unknown_and_empty_sites(spark, sf001):
     got = search.search_postings(spark, sf001)
     sites = {r.site for r in got.select("site").distinct().collect()}
