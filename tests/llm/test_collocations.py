@@ -71,3 +71,14 @@ def test_tiles_count_every_pair():
     want = Counter(zip(left.tolist(), right.tolist(), strict=True))
     keys, n = collocations.count_pairs(left, right)
     assert {(k >> 32, k & 0xFFFFFFFF): c for k, c in zip(keys.tolist(), n.tolist(), strict=True)} == want
+
+
+def test_each_block_is_given_its_own_ids(spark):
+    codes = np.array([-1, 0, 1, 2, -1, 1], dtype=np.int32).tobytes()
+    blocks = spark.createDataFrame([(7, bytearray(codes), ["a", "b", "c"]), (8, bytearray(codes), ["d", "e", "f"])], "block long, codes binary, words array<string>")
+    known = spark.createDataFrame([(7, 1 << 32 | 5), (7, 0 << 32 | 9)], "block long, known long")
+    ids = collocations.word_ids(blocks, known)
+    assert {r.block: np.frombuffer(r.ids, np.int32).tolist() for r in ids.collect()} == {7: [-1, 9, 5, -1, -1, 5], 8: [-1] * 6}
+    found = spark.createDataFrame([(7, 9 << 32 | 5, 3)], "block long, pair long, id long")
+    pairs = collocations.pair_ids(ids, found).collect()
+    assert [(r.block, np.frombuffer(r.ids, np.int32).tolist()) for r in pairs] == [(7, [-1, 3, -1, -1, -1, -1])]
