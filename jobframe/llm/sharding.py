@@ -62,7 +62,8 @@ def shuffle_into_shards(
         .agg(F.array_sort(F.collect_list("row")).alias("rows"))
         .sortWithinPartitions("_bucket")
         .select("_bucket", F.shuffle("rows", F.lit(seed)).alias("rows"))
-        .join(starts, "_bucket")
+        # One small row for each bucket, so the texts need not move again.
+        .join(F.broadcast(starts), "_bucket")
         .select("start", F.posexplode("rows").alias("i", "row"))
     )
     place = F.col("start") + F.col("i")

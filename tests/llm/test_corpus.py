@@ -271,6 +271,15 @@ def test_shards_do_not_depend_on_the_partitions(spark):
     assert sum(a < b for a, b in zip(order, order[1:], strict=False)) in range(400, 600)
 
 
+def test_texts_move_only_once_on_their_way_to_the_shards(spark):
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = sharding.shuffle_into_shards(spark.range(100).selectExpr("id AS doc_id", "string(id) AS text"), 3)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+    assert "SortMergeJoin [_bucket" not in plan and "BroadcastHashJoin [_bucket" in plan
+
+
 def test_shards_are_written_with_all_columns(spark, docs, empty, odd_dir, tmp_path):
     shuffled = sharding.shuffle_into_shards(docs, 4, bucket_bytes=1000)
     written = sharding.write_shards(shuffled, f"{tmp_path}/shards")
