@@ -51,9 +51,4 @@ def export_postings_csv(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or work_dir(spark, "curated-csv")
     curated = cur.curate(raw_postings(spark, tables_dir))
     scrape_csv.write_postings(curated, out_dir)
-    return _read_curated_csv(spark, out_dir)
-
-
-def _read_curated_csv(spark: SparkSession, path: str) -> DataFrame:
-    files = scrape_csv.read_files(spark, path)
-    return scrape_csv.decode_table(files, CURATED_SCHEMA).drop("file_name")
+    return scrape_csv.read_postings(spark, out_dir, CURATED_SCHEMA)

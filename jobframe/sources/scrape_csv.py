@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from jobframe.schema import POSTING_SCHEMA
 
@@ -52,6 +53,13 @@ def _bind(header: Column, values: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(values, pos.cast("int")))
 
 
+def _typed(value: Column, kind: DataType) -> Column:
+    """The text of a field as a value of its type; null if it is none."""
+    if kind.simpleString() == "boolean":
+        return F.when(value == F.lit("True"), F.lit(True)).when(value == F.lit("False"), F.lit(False))
+    return value if kind.simpleString() == "string" else value.try_cast(kind)
+
+
 def decode_table(files: DataFrame, schema, name_col: str = "file_name", body_col: str = "body") -> DataFrame:
     """One row per record of every file, with the columns of ``schema`` bound by header name.
 
@@ -69,13 +77,7 @@ def decode_table(files: DataFrame, schema, name_col: str = "file_name", body_col
     with_values = exploded.select("file_name", "_h", fields(F.col("_rec")).alias("_v"))
     out = []
     for f in schema.fields:
-        v = _bind(F.col("_h"), F.col("_v"), f.name)
-        t = f.dataType.simpleString()
-        if t == "boolean":
-            v = F.when(v == F.lit("True"), F.lit(True)).when(v == F.lit("False"), F.lit(False))
-        elif t != "string":
-            v = v.try_cast(f.dataType)
-        out.append(v.alias(f.name))
+        out.append(_typed(_bind(F.col("_h"), F.col("_v"), f.name), f.dataType).alias(f.name))
     return with_values.select("file_name", *out)
 
 
@@ -84,11 +86,18 @@ def decode_files(files: DataFrame, name_col: str = "file_name", body_col: str =
     return decode_table(files, POSTING_SCHEMA, name_col, body_col)
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Scraper CSV files under ``path`` as (file_name, body) rows, one per file."""
-    return spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("body")
+def read_postings(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``write_postings`` wrote to ``path``, with the same columns.
+
+    Files are read record by record, so they may be larger than memory.
+    """
+    texts = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    # No field reads as a single backslash, as they are doubled; so it can stand for null, apart from the empty string.
+    rows = spark.read.schema(texts).csv(
+        path, header=True, multiLine=True, lineSep="\n", quote='"', escape='"', nullValue="\\", maxCharsPerColumn=-1, mode="FAILFAST"
     )
+    plain = [F.replace(F.col(f"`{f.name}`"), F.lit("\\\\"), F.lit("\\")) for f in schema.fields]
+    return rows.select(*[_typed(v, f.dataType).alias(f.name) for v, f in zip(plain, schema.fields, strict=True)])
 
 
 def _quote(c: Column) -> Column:

@@ -241,3 +241,16 @@ def test_export_round_trip(spark, sf001, tmp_path):
     a = orig.select(*norm)
     b = back.select(*norm)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_exports_are_read_record_by_record(spark, tmp_path):
+    # Values made up to hold everything that the dialect must keep apart.
+    texts = ['a "b", c\n\nd', "\\", '\\"', "", None, " x ", "\r\ny\r", '"', ",", "é\x00z", "#n", "\\\\n"]
+    schema = "title string, is_remote boolean, avg_salary_yearly double"
+    rows = [(t, None if i % 3 == 0 else i % 2 == 0, None if t is None else i / 3) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, schema)
+    scrape_csv.write_postings(df.repartition(3), f"{tmp_path}/csv")
+    back = scrape_csv.read_postings(spark, f"{tmp_path}/csv", df.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    scrape_csv.write_postings(df.limit(0), f"{tmp_path}/none")
+    assert scrape_csv.read_postings(spark, f"{tmp_path}/none", df.schema).isEmpty()
