@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobframe.operators import models as m
+from jobframe.operators import trees
 from jobframe.operators.curate import curate
 from jobframe.plans import models as plans
 from jobframe.plans.reports import curated
@@ -66,3 +67,13 @@ def test_score_new_postings(spark, sf0001):
     rows = df.collect()
     assert rows and all(math.isfinite(r.predicted_salary) for r in rows)
     assert df.select("file_name", "line_no").distinct().count() == len(rows)
+
+
+def test_trees_take_no_room_for_words_that_a_posting_lacks(spark):
+    # A cell for each of so many words would take 4 GB.
+    size = 5_000_000
+    rows = [(i, 100.0 + 50.0 * (i % 2) + 7.0 * (i % 3 == 0), [i % 2, 2 + (i % 3 == 0), size - 1 - i]) for i in range(200)]
+    train = spark.createDataFrame(rows, "row_key bigint, label double, idx array<int>")
+    model = trees.boosted_trees(train, size, trees=1, depth=2, step=0.1, seed=1)
+    assert m.rmse(model.transform(train)).first().rmse < 1e-9
+    assert model.trees[0].word[0] in (0, 1)
