@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
+from py4j.java_gateway import GatewayClient
 from pyspark.sql import functions as F
 
 from jobframe.operators import models as m
-from jobframe.operators import trees
+from jobframe.operators import features, trees
 from jobframe.operators.curate import curate
 from jobframe.plans import models as plans
 from jobframe.plans.reports import curated
@@ -77,3 +78,15 @@ def test_trees_take_no_room_for_words_that_a_posting_lacks(spark):
     model = trees.boosted_trees(train, size, trees=1, depth=2, step=0.1, seed=1)
     assert m.rmse(model.transform(train)).first().rmse < 1e-9
     assert model.trees[0].word[0] in (0, 1)
+
+
+def test_large_vocabulary_is_handed_over_at_once(spark, monkeypatch):
+    calls = []
+    send = GatewayClient.send_command
+    monkeypatch.setattr(GatewayClient, "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    terms = ["", *(f"word{i}" for i in range(2000)), "é\u00a0x"]
+    model = features.vectorizer(terms)
+    assert len(calls) < 200
+    assert model.vocabulary == terms
+    row = spark.createDataFrame([(["word3", "", "word3", "new", terms[-1]],)], "tokens array<string>")
+    assert model.transform(row).select(features.term_indices()).first()[0] == [0, 4, 2001]
