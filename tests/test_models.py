@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from py4j.java_gateway import GatewayClient
 from pyspark.sql import functions as F
 
 from jobframe.operators import models as m
-from jobframe.operators import features, trees
+from jobframe.operators import features, neural, trees
 from jobframe.operators.curate import curate
 from jobframe.plans import models as plans
 from jobframe.plans.reports import curated
@@ -90,3 +91,14 @@ def test_large_vocabulary_is_handed_over_at_once(spark, monkeypatch):
     assert model.vocabulary == terms
     row = spark.createDataFrame([(["word3", "", "word3", "new", terms[-1]],)], "tokens array<string>")
     assert model.transform(row).select(features.term_indices()).first()[0] == [0, 4, 2001]
+
+
+def test_network_counts_common_and_rare_words_alike():
+    dim, hidden = neural.COMMON + 5, 3
+    params = np.random.default_rng(1).normal(size=(dim + 2) * hidden + 1)
+    words, rows = np.array([0, 7, dim - 1, neural.COMMON, 7]), np.array([0, 0, 0, 2, 2])
+    h, _ = neural._forward(params, hidden, *neural._by_frequency(words, rows, 3, dim))
+    w1, b1, _, _ = neural._split(params, hidden)
+    cells = np.zeros((3, dim))
+    cells[rows, words] = 1
+    np.testing.assert_allclose(h, np.tanh(cells @ w1.T + b1))
