@@ -131,6 +131,18 @@ def test_term_combinations(spark, sf0001):
     assert {tuple(r.terms): (r.postings, r.average_salary) for r in found} == want and len(found) == len(want)
 
 
+def test_term_combinations_shuffle_no_pairs_of_single_rows(spark):
+    from jobframe.operators.terms import salary_by_term_combination
+
+    # Made-up rows: a, b and c come together in a third of them.
+    rows = [(["a", "b", "c"] if i % 3 == 0 else [f"w{i}"], float(i)) for i in range(60)]
+    found = salary_by_term_combination(spark.createDataFrame(rows, "tokens array<string>, avg_salary_yearly double"), 0.1)
+    assert {"".join(r.terms): (r.postings, r.average_salary) for r in found.collect()} == dict.fromkeys(
+        ("a", "b", "c", "ab", "ac", "bc", "abc"), (20, 28.5)
+    )
+    assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_estimated_pay_covers_fresh_postings(spark):
     from jobframe.operators import estimates
     from jobframe.operators import models as m
