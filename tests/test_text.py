@@ -8,6 +8,7 @@ from pyspark.ml.feature import Tokenizer
 from pyspark.sql import functions as F
 
 from jobframe.functions.text import tokens
+from jobframe.operators import features
 from jobframe.plans import text
 from tests.compare import duckdb_rows
 
@@ -149,3 +150,15 @@ def _curated_sql() -> str:
     annual = base.joinpath("annual.sql").read_text()
     curated = base.joinpath("curated.sql").read_text()
     return f"WITH annual AS ({annual}) {curated}"
+
+
+def test_each_text_is_split_once(spark):
+    expression = str(tokens(F.col("t")))
+    assert [expression.count(name) for name in ("lower(", "split(")] == [1, 1]
+    df = spark.createDataFrame([(t,) for t in ("", " \n", "A  b \t", " \x85", None)], "t string")
+    assert [r[0] for r in df.select(tokens(F.col("t"))).collect()] == [[""], [], ["a", "", "b"], ["", "\x85"], None]
+
+
+def test_repeated_and_missing_terms_are_counted(spark):
+    df = spark.createDataFrame([(["b", "a", "b"],), (["b"],), ([],), (None,)], "tokens array<string>")
+    assert sorted(map(tuple, features.term_statistics(df).collect())) == [("a", 1, 1), ("b", 3, 2)]
