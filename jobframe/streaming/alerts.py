@@ -2,12 +2,13 @@
 
 The state holds, for each search and posting URL, when its last alert was
 given.  It is checkpointed, so a restart neither repeats nor loses an alert,
-and it is dropped once a new alert may be given again.
+and an alert is dropped from it once a new one may be given again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,34 +21,44 @@ from jobframe.operators.search import search_terms
 from jobframe.functions.dates import iso_date, utc_date
 from jobframe.streaming.jobs import finish, raw_stream
 
-QUIET = dt.timedelta(days=30)
+QUIET = dt.timedelta(days=30) // dt.timedelta(microseconds=1)
 LATENESS = "1 day"
+# Searches and URLs share so many states, as a call for each of them takes far longer than its work.
+# A checkpoint holds for this number only.
+BUCKETS = 1024
 
 
 def matches(postings: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, job_url, landed_at) for every posting and each saved search that it meets."""
     wanted = search_terms(requests).select("request_id", "site", "term", F.col("location").alias("place"), "days")
     found = postings.join(wanted, "site").filter(
-        (F.contains(F.lower("title"), "term") | F.contains(F.lower("description"), "term")).eqNullSafe(True)
-        & (F.col("place").isNull() | (F.col("location") == F.col("place")))
+        (F.col("place").isNull() | (F.col("location") == F.col("place")))
         & (F.col("days").isNull() | (iso_date(F.col("date_posted")) >= F.date_sub(utc_date(F.col("landed_at")), F.col("days"))))
+        # The texts are searched last, and only where the rest fits.
+        & (F.contains(F.lower("title"), "term") | F.contains(F.lower("description"), "term")).eqNullSafe(True)
     )
     return found.select("request_id", "job_url", "landed_at")
 
 
 def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last = pd.Timestamp(state.get[0], unit="us") if state.exists else None
+    """The alerts of one bucket of searches and URLs; times are microseconds."""
+    last = {(request, url): time for request, url, time in json.loads(state.get[0])} if state.exists else {}
     given = []
-    for landed in sorted({t for rows in batches for t in rows["landed_at"]}):
-        if last is None or landed - last >= QUIET:
-            given.append(landed)
-            last = landed
-    state.update((last.value // 1000,))
-    state.setTimeoutTimestamp(max((last + QUIET).value // 1_000_000, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame({"request_id": key[0], "job_url": key[1], "alerted_at": given})
+    if not state.hasTimedOut:
+        rows = {row for b in batches for row in zip(*(b[c].tolist() for c in ("landed", "request_id", "job_url")), strict=True)}
+        for landed, *match in sorted(rows, key=lambda row: row[0]):
+            if (before := last.get(tuple(match))) is None or landed - before >= QUIET:
+                last[tuple(match)] = landed
+                given.append((*match, landed))
+    watermark = state.getCurrentWatermarkMs()
+    last = {match: time for match, time in last.items() if time + QUIET > watermark * 1000}
+    if last:
+        state.update((json.dumps([(*match, time) for match, time in last.items()]),))
+        state.setTimeoutTimestamp(max((min(last.values()) + QUIET) // 1000, watermark) + 1)
+    elif state.exists:
+        state.remove()
+    if given:
+        yield pd.DataFrame(given, columns=["request_id", "job_url", "landed"])
 
 
 def search_alerts_stream(
@@ -60,11 +71,13 @@ def search_alerts_stream(
     older than the newest one seen are dropped.
     """
     found = matches(raw_stream(spark, raw_dir).withWatermark("landed_at", LATENESS), requests)
-    alerts = found.groupBy("request_id", "job_url").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("request_id", "job_url"), F.lit(BUCKETS))
+    found = found.withColumns({"bucket": bucket, "landed": F.unix_micros("landed_at")})
+    alerts = found.groupBy("bucket").applyInPandasWithState(
         _alerts,
-        "request_id bigint, job_url string, alerted_at timestamp",
-        "last bigint",
+        "request_id bigint, job_url string, landed bigint",
+        "alerts string",
         "append",
         GroupStateTimeout.EventTimeTimeout,
-    )
+    ).select("request_id", "job_url", F.timestamp_micros("landed").alias("alerted_at"))
     return finish(alerts.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint, once)

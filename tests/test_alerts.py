@@ -48,3 +48,17 @@ def test_each_match_is_reported_once(spark, sf0001, tmp_path):
             alerts.search_alerts_stream(spark, root, requests, out, checkpoint)
     found = [tuple(r) for r in spark.read.parquet(out).collect()]
     assert len(found) == len(set(found)) and set(found) == plain(rows, requests.collect())
+
+
+def test_searches_and_urls_share_states(spark, tmp_path):
+    # Made-up postings that all match one search.
+    posted = spark.range(1500).selectExpr(
+        "'board' AS site", "'Data Analyst' AS title", "concat('u', id) AS job_url", "timestamp'2024-05-01 10:00:00' AS landed_at"
+    )
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in RAW_SCHEMA if f.name not in posted.columns}
+    posted.withColumns(empty).select(*RAW_SCHEMA.fieldNames()).write.parquet(f"{tmp_path}/raw")
+    requests = spark.sql("SELECT 1L AS request_id, array('board') AS sites, 'analyst' AS search_term, "
+                         "CAST(NULL AS STRING) AS location, CAST(NULL AS DOUBLE) AS hours_old")
+    query = alerts.search_alerts_stream(spark, f"{tmp_path}/raw", requests, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert spark.read.parquet(f"{tmp_path}/out").distinct().count() == 1500
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= alerts.BUCKETS
